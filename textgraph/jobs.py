@@ -353,3 +353,90 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "dashboard")
     outputs.rebuild_outputs(load_feed_graphs(spark, base_dir), out)
     return outputs.dashboard_refresh(spark, out)
+
+
+# Streams ------------------------------------------------------------------------------------------------
+# Each runs its stream over everything available in the table folder (``availableNow``),
+# checkpointed under a fresh folder of the checkpoint root, and returns the final result.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the feed topic as a stream; return the accepted documents."""
+    from textgraph.streaming import feed as feed_stream
+    from textgraph.streaming.sources import read_table_stream
+    run = new_run_dir(spark, "feed-ingest")
+    _run(feed_stream.start_feed_ingest(read_table_stream(spark, base_dir, "feed_records"),
+                                       os.path.join(run, "out"), os.path.join(run, "checkpoint")))
+    return feed_stream.ingested_documents(spark, os.path.join(run, "out"))
+
+
+def _graph_stream_run(spark, base_dir):
+    from textgraph.streaming.graph import start_graph_stream
+    from textgraph.streaming.sources import read_table_stream
+    run = new_run_dir(spark, "graph-stream")
+    out = os.path.join(run, "out")
+    _run(start_graph_stream(read_table_stream(spark, base_dir, "feed_records"),
+                            read_table(spark, base_dir, "annotator_replies"), out,
+                            os.path.join(run, "checkpoint")))
+    return out
+
+
+def graph_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole graph stream; return the graph documents it wrote."""
+    from textgraph.streaming.graph import read_stream_output
+    out = _graph_stream_run(spark, base_dir)
+    return read_stream_output(spark, out, "graphs")
+
+
+def stream_entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the graph stream; return the entity leader series it recorded batch by batch."""
+    from textgraph.streaming.graph import read_stream_output
+    out = _graph_stream_run(spark, base_dir)
+    return read_stream_output(spark, out, "entity_leaders")
+
+
+def _totals_run(spark, base_dir, build, keys, schema):
+    from textgraph.streaming import totals
+    from textgraph.streaming.sources import read_table_stream
+    run = new_run_dir(spark, "stream-totals")
+    out = os.path.join(run, "out")
+    _run(totals.start_totals(build(read_table_stream(spark, base_dir, "annotator_replies")), out,
+                             os.path.join(run, "checkpoint")))
+    return totals.current_totals(spark, out, keys, schema)
+
+
+def stream_entity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from textgraph.streaming.totals import entity_count_stream
+    return _totals_run(spark, base_dir, entity_count_stream, ["text", "categories"],
+                       "text string, categories array<string>, count bigint")
+
+
+def stream_relation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from textgraph.streaming.totals import relation_count_stream
+    return _totals_run(spark, base_dir, relation_count_stream, ["text"], "text string, count bigint")
+
+
+def stream_document_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live ten-minute document counts with a one-hour watermark; return the windows emitted."""
+    from textgraph.streaming.histogram import start_histogram
+    from textgraph.streaming.sources import read_table_stream
+    run = new_run_dir(spark, "histogram")
+    out = os.path.join(run, "out")
+    _run(start_histogram(read_table_stream(spark, base_dir, "feed_records"), out,
+                         os.path.join(run, "checkpoint")))
+    if not os.path.exists(out):
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, documents bigint")
+    return spark.read.parquet(out)
+
+
+def annotate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annotate every feed document with the built-in lexicon annotator; one reply row each."""
+    from textgraph.operators.annotate import lexicon_annotations
+    docs = feed.feed_documents(feed.classify_records(read_table(spark, base_dir, "feed_records")))
+    return lexicon_annotations(docs, read_table(spark, base_dir, "lexicon"),
+                               read_table(spark, base_dir, "trigger_words"))

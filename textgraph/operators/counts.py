@@ -73,35 +73,62 @@ def top_n(totals: DataFrame, order: Sequence[Column], n: int = 10) -> DataFrame:
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
-def _leaders(docs: DataFrame, items: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
+def _rank_key(keys: Sequence[str], count: str) -> Column:
+    """Sort key of a leader candidate: highest count first, then keys ascending, nulls first."""
+    fields = [(-F.col(count)).alias("neg")]
+    for k in keys:
+        fields += [F.col(k).isNotNull().alias(f"has_{k}"), F.col(k).alias(k)]
+    return F.struct(*fields)
+
+
+def _literal(row, schema) -> Column:
+    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _leaders(docs: DataFrame, items: DataFrame, keys: Sequence[str], block: Column | None,
+             prior: DataFrame | None = None) -> DataFrame:
     """After each document in (ts, doc_id) order, the key with the highest running count.
 
     Counts only grow, so the leader after document D is the best (count, keys) pair
     reached at or before D. Both running steps are blocked prefix scans (hourly blocks
-    by default): per key over its documents, then over all documents.
+    by default): per key over its documents, then over all documents. ``prior`` holds
+    totals from before the first document (one snapshot, such as an earlier micro-batch's).
     """
     block = block if block is not None else hour_block("ts")
     per_doc = (items.groupBy("doc_id", *keys).agg(F.count(F.lit(1)).alias("n"))
                .join(docs.select("doc_id", "ts"), "doc_id"))
     cum = running_aggregate(per_doc, "n", "sum", order_by=["ts", "doc_id"], block=block,
                             partition_by=list(keys), out="cum")
-    rank_key = F.struct((-F.col("cum")).alias("neg"), *[F.col(k) for k in keys])
-    best = cum.groupBy("doc_id").agg(F.min(rank_key).alias("best"))
+    prior_best = None
+    if prior is not None:
+        before = prior.select(*[F.col(k).alias(f"p_{k}") for k in keys], F.col("count").alias("p_count"))
+        cond = [cum[k].eqNullSafe(before[f"p_{k}"]) for k in keys]
+        cum = (cum.join(before, cond, "left")
+               .withColumn("cum", F.col("cum") + F.coalesce(F.col("p_count"), F.lit(0))))
+        best_row = prior.agg(F.min(_rank_key(keys, "count")).alias("b"))
+        value = best_row.first()["b"]
+        if value is not None:
+            prior_best = _literal(value, best_row.schema["b"].dataType)
+    best = cum.groupBy("doc_id").agg(F.min(_rank_key(keys, "cum")).alias("best"))
     timeline = docs.select("doc_id", "ts").join(best, "doc_id", "left")
     scanned = running_aggregate(timeline, "best", "min", order_by=["ts", "doc_id"], block=block,
                                 out="leader")
+    if prior_best is not None:
+        scanned = scanned.withColumn("leader", F.least(F.col("leader"), prior_best))
     return (scanned.where(F.col("leader").isNotNull())
             .select("doc_id", "ts", *[F.col(f"leader.{k}").alias(k) for k in keys],
                     (-F.col("leader.neg")).cast("long").alias("count")))
 
 
-def entity_leaders(docs: DataFrame, nodes: DataFrame, block: Column | None = None) -> DataFrame:
+def entity_leaders(docs: DataFrame, nodes: DataFrame, block: Column | None = None,
+                   prior: DataFrame | None = None) -> DataFrame:
     """Leading (text, categories) after each document: ``doc_id, ts, text, categories, count``.
     Ties go to text, then categories, ascending; null keys are not counted."""
-    return _leaders(docs, _entity_rows(nodes), ENTITY_KEYS, block)
+    return _leaders(docs, _entity_rows(nodes), ENTITY_KEYS, block, prior)
 
 
-def relation_leaders(docs: DataFrame, edges: DataFrame, block: Column | None = None) -> DataFrame:
+def relation_leaders(docs: DataFrame, edges: DataFrame, block: Column | None = None,
+                     prior: DataFrame | None = None) -> DataFrame:
     """Leading label after each document: ``doc_id, ts, text, count``; null is a label and
     sorts first on ties."""
-    return _leaders(docs, edges, RELATION_KEYS, block)
+    return _leaders(docs, edges, RELATION_KEYS, block, prior)

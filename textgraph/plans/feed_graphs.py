@@ -33,7 +33,12 @@ class FeedGraphs:
 
 def build_feed_graphs(records: DataFrame, reply_rows: DataFrame) -> FeedGraphs:
     classified = feed.classify_records(records)
-    documents = feed.feed_documents(classified)
+    return graphs_of_documents(feed.feed_documents(classified), reply_rows, classified)
+
+
+def graphs_of_documents(documents: DataFrame, reply_rows: DataFrame,
+                        classified: DataFrame | None = None) -> FeedGraphs:
+    """Graph tables of already accepted documents (``doc_id, ts, ...``) and their replies."""
     parsed = replies.parse_replies(reply_rows)
     outcomes = replies.annotation_outcomes(parsed)
     ok = outcomes.where(F.col("outcome") == "ok").select("doc_id")

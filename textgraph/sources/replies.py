@@ -7,7 +7,7 @@ the usable reply with the smallest ``(requested_at, reply_id)`` is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.schemas import REPLY_BODY
@@ -16,7 +16,7 @@ from textgraph.schemas import REPLY_BODY
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Decode every reply body: adds ``parsed``, ``usable``, ``n_nodes`` and ``n_edges``."""
     parsed = F.from_json("body", REPLY_BODY, {"allowNonNumericNumbers": "true"})
-    staged = replies.select("reply_id", "doc_id", "attempt", "requested_at", "status",
+    staged = replies.select("reply_id", "doc_id", "attempt", "requested_at", "status", "body",
                             parsed.alias("parsed"))
     nodes = F.col("parsed.nodes")
     sentences = F.col("parsed.sentences")
@@ -60,22 +60,29 @@ def chosen_replies(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
     return parsed.join(chosen, ["doc_id", "reply_id"]).select("doc_id", "reply_id", "parsed")
 
 
+def distinct_node_entries(nodes):
+    """Entries of the decoded ``nodes`` map with a repeated member name kept once, at its
+    last occurrence. Sorts inside the row (key, then position descending) and keeps the
+    first entry of each key: no shuffle, and usable on a stream."""
+    tagged = F.transform(F.map_entries(nodes), lambda e, i: F.struct(
+        e["key"].alias("key"), (-i).alias("neg_pos"), e["value"].alias("value")))
+    ordered = F.array_sort(tagged)
+    return F.filter(ordered, lambda e, i: (i == 0) | (F.get(ordered, i - 1)["key"] != e["key"]))
+
+
 def reply_nodes(chosen: DataFrame) -> DataFrame:
     """One row per distinct member of ``nodes``; a repeated member name keeps its last value.
 
     ``node_id`` is the member name read as a decimal integer, null otherwise. Nothing is
     filtered: null fields stay null and a NaN ``rho`` stays NaN.
     """
-    exploded = chosen.select("doc_id", F.posexplode("parsed.nodes").alias("pos", "node_key", "node"))
-    last = Window.partitionBy("doc_id", "node_key").orderBy(F.col("pos").desc())
-    kept = exploded.withColumn("rn", F.row_number().over(last)).where(F.col("rn") == 1)
-    node_id = F.when(F.col("node_key").rlike(r"^-?[0-9]{1,19}$"),
-                     F.expr("try_cast(node_key as bigint)"))
-    return kept.select(
-        "doc_id", "node_key", node_id.alias("node_id"),
-        F.col("node.text").alias("text"), F.col("node.start_pos").alias("start_pos"),
-        F.col("node.end_pos").alias("end_pos"), F.col("node.wid").alias("wid"),
-        F.col("node.rho").alias("rho"), F.col("node.categories").alias("categories"))
+    exploded = chosen.select("doc_id", F.explode(distinct_node_entries(F.col("parsed.nodes"))).alias("e"))
+    node_id = F.when(F.col("e.key").rlike(r"^-?[0-9]{1,19}$"), F.expr("try_cast(e.key as bigint)"))
+    return exploded.select(
+        "doc_id", F.col("e.key").alias("node_key"), node_id.alias("node_id"),
+        F.col("e.value.text").alias("text"), F.col("e.value.start_pos").alias("start_pos"),
+        F.col("e.value.end_pos").alias("end_pos"), F.col("e.value.wid").alias("wid"),
+        F.col("e.value.rho").alias("rho"), F.col("e.value.categories").alias("categories"))
 
 
 def reply_edges(chosen: DataFrame) -> DataFrame:
