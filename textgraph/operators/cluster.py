@@ -134,7 +134,7 @@ def cluster_silhouette(clustered: DataFrame) -> DataFrame:
     mean_dist = _sq_dist("features", "center") + F.col("var")
     own = F.col("prediction") == F.col("other")
     per_point = pairs.groupBy("doc_id", "node_key").agg(
-        F.max(F.when(own, mean_dist * F.col("size") / (F.col("size") - 1))).alias("a"),
+        F.max(F.when(own & (F.col("size") > 1), mean_dist * F.col("size") / (F.col("size") - 1))).alias("a"),
         F.max(F.when(own, F.col("size"))).alias("own_size"),
         F.min(F.when(~own, mean_dist)).alias("b"),
         F.count(F.lit(1)).alias("clusters"))

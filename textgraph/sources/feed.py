@@ -40,7 +40,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     message = F.from_json(raw, "text variant")
-    is_object = raw.rlike(r"^[ \t\n\r]*\{") & message.isNotNull()
+    is_object = F.json_object_keys(raw).isNotNull()
     member = message["text"]
     is_text = F.schema_of_variant(member) == F.lit("STRING")
     text = F.variant_get(member, "$", "string")

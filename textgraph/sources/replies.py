@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from textgraph.schemas import REPLY_BODY
 
 
+def is_json_object(text):
+    """True when ``text`` is one complete JSON object; bare NaN numbers are allowed.
+
+    The decoder itself is lenient (it keeps what it read of a truncated body), so
+    completeness is checked separately on a copy whose NaN tokens read as null.
+    """
+    neutral = F.regexp_replace(text, r"([:\[,]\s*)NaN(?=\s*[,\]}])", "$1null")
+    return F.coalesce(F.json_object_keys(neutral).isNotNull(), F.lit(False))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Decode every reply body: adds ``parsed``, ``usable``, ``n_nodes`` and ``n_edges``."""
     parsed = F.from_json("body", REPLY_BODY, {"allowNonNumericNumbers": "true"})
@@ -20,7 +30,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                             parsed.alias("parsed"))
     nodes = F.col("parsed.nodes")
     sentences = F.col("parsed.sentences")
-    usable = (F.col("status") == 200) & nodes.isNotNull() & sentences.isNotNull()
+    usable = ((F.col("status") == 200) & is_json_object(F.col("body"))
+              & nodes.isNotNull() & sentences.isNotNull())
     edge_total = F.aggregate(
         sentences, F.lit(0).cast("long"),
         lambda acc, s: acc + F.when(s["edges"].isNull(), F.lit(0)).otherwise(F.size(s["edges"])))
