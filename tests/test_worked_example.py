@@ -78,6 +78,10 @@ def test_clusters_and_silhouette(example):
     sil = {r.doc_id: r.silhouette for r in cluster.cluster_silhouette(clustered).collect()}
     assert sil[1] == pytest.approx(0.666630, abs=1e-6)
     assert sil[2] == 0 and sil[3] is None
+    scored = cluster.cluster_nodes(cluster.clusterable_nodes(nodes), with_scores=True)
+    fast = {r.doc_id: r.silhouette for r in cluster.silhouette_from_scores(scored).collect()}
+    assert fast[1] == pytest.approx(0.666630, abs=1e-6)
+    assert fast[2] == 0 and fast[3] is None
     dom = {r.doc_id: r.prediction for r in
            cluster.dominant_cluster(cluster.cluster_entity_counts(clustered), docs).collect()}
     assert dom == {1: 0, 2: 0, 3: 0}
@@ -101,3 +105,28 @@ def test_graph_documents_have_empty_arrays(example):
     assert graphs[4].nodes == [] and graphs[4].links == []
     assert [n.name for n in graphs[1].nodes] == ["0", "17", "23", "39", "45", "57"]
     assert graphs[3].links == []
+
+
+def test_silhouette_matches_pairwise_brute_force():
+    import numpy as np
+    rng = np.random.default_rng(5)
+    points = np.vstack([rng.normal(c, 1.0, size=(6, 4)) for c in (0, 8, 20)])
+    labels = cluster.kmeans_labels(points, 4, 20)
+    fast = cluster.silhouette_scores(points, labels)
+    for i, x in enumerate(points):
+        own = labels == labels[i]
+        dist = ((points - x) ** 2).sum(axis=1)
+        if own.sum() == 1:
+            assert fast[i] == 0
+            continue
+        a = dist[own].sum() / (own.sum() - 1)
+        b = min(dist[labels == c].mean() for c in set(labels) if c != labels[i])
+        assert fast[i] == pytest.approx((b - a) / max(a, b), rel=1e-9, abs=1e-12)
+
+
+def test_kmeans_fewer_points_than_k():
+    import numpy as np
+    same = np.array([[1.0, 1, 1, 1]] * 3)
+    assert list(cluster.kmeans_labels(same, 4, 20)) == [0, 0, 0]
+    two = np.array([[0.0, 0, 0, 0], [5.0, 5, 5, 5], [0.0, 0, 0, 0]])
+    assert list(cluster.kmeans_labels(two, 4, 20)) == [0, 1, 0]

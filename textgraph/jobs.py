@@ -251,7 +251,8 @@ def cluster_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster.cluster_silhouette(cluster_nodes(spark, base_dir))
+    clustered = cluster.cluster_nodes(clusterable_nodes(spark, base_dir), with_scores=True)
+    return cluster.silhouette_from_scores(clustered)
 
 
 def cluster_centers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.functions.partitioning import by_key
+
 FEATURE_COLUMNS = ("start_pos", "end_pos", "wid", "rho")
 DIMENSIONS = len(FEATURE_COLUMNS)
 
@@ -84,23 +86,65 @@ def kmeans_labels(points: np.ndarray, k: int, max_iter: int) -> np.ndarray:
     return renumber[labels]
 
 
-def _cluster_group(k: int, max_iter: int):
+def silhouette_scores(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per-point silhouette under squared Euclidean distance, O(n * clusters).
+
+    Mean squared distance from x to the members of C is ``||x - mean(C)||^2 + var(C)``;
+    for x's own cluster the mean over the other members is that times n / (n - 1).
+    A point alone in its cluster, or with a = b, scores 0.
+    """
+    clusters = np.unique(labels)
+    if len(clusters) < 2:
+        return np.zeros(len(points))
+    means = np.stack([points[labels == c].mean(axis=0) for c in clusters])
+    sizes = np.array([(labels == c).sum() for c in clusters], dtype=np.float64)
+    spread = np.array([((points[labels == c] - means[i]) ** 2).sum(axis=1).mean() for i, c in enumerate(clusters)])
+    to_mean = ((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2) + spread[None, :]
+    own = np.searchsorted(clusters, labels)
+    own_size = sizes[own]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = to_mean[np.arange(len(points)), own] * own_size / (own_size - 1)
+        others = to_mean.copy()
+        others[np.arange(len(points)), own] = np.inf
+        b = others.min(axis=1)
+        score = (b - a) / np.maximum(a, b)
+    score[(own_size == 1) | (a == b)] = 0.0
+    return score
+
+
+def _cluster_group(k: int, max_iter: int, with_scores: bool):
+    columns = ["doc_id", "node_key", "text", "categories", "features", "prediction"]
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         points = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
         order = np.lexsort((pdf["node_key"].to_numpy(), points[:, 0]))
         pdf = pdf.iloc[order].reset_index(drop=True)
-        pdf["prediction"] = kmeans_labels(points[order], k, max_iter)
-        return pdf[["doc_id", "node_key", "text", "categories", "features", "prediction"]]
+        points = points[order]
+        pdf["prediction"] = kmeans_labels(points, k, max_iter)
+        if with_scores:
+            pdf["score"] = silhouette_scores(points, pdf["prediction"].to_numpy())
+            return pdf[columns + ["score"]]
+        return pdf[columns]
     return fit
 
 
-def cluster_nodes(clusterable: DataFrame, k: int = 4, max_iter: int = 20) -> DataFrame:
+def cluster_nodes(clusterable: DataFrame, k: int = 4, max_iter: int = 20, with_scores: bool = False) -> DataFrame:
     """Label each clusterable node with its document's k-means cluster (``prediction``).
 
-    ``k`` is capped at the number of distinct points of the document.
+    ``k`` is capped at the number of distinct points of the document. With
+    ``with_scores`` each node also gets its silhouette ``score``, computed in the same pass.
     """
-    cols = clusterable.select("doc_id", "node_key", "text", "categories", "features")
-    return cols.groupBy("doc_id").applyInPandas(_cluster_group(k, max_iter), CLUSTERED_SCHEMA)
+    cols = by_key(clusterable.select("doc_id", "node_key", "text", "categories", "features"), "doc_id")
+    schema = CLUSTERED_SCHEMA + (", score double" if with_scores else "")
+    return cols.groupBy("doc_id").applyInPandas(_cluster_group(k, max_iter, with_scores), schema)
+
+
+def silhouette_from_scores(clustered: DataFrame) -> DataFrame:
+    """``doc_id, clusters, silhouette`` from nodes labelled with ``with_scores=True``."""
+    per_doc = clustered.groupBy("doc_id").agg(F.countDistinct("prediction").cast("int").alias("clusters"),
+                                              F.avg("score").alias("mean_score"))
+    return per_doc.select("doc_id", "clusters",
+                          F.when(F.col("clusters") > 1, F.col("mean_score")).alias("silhouette"))
 
 
 def _center_columns() -> list:

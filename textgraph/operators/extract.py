@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgraph.functions.partitioning import by_key
+
 PIECE_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 SENTENCE_BREAK = r"[.!?\n]"
@@ -27,7 +29,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def _pieces(docs: DataFrame) -> DataFrame:
     """All pieces, word and non-word, with offsets and sentence numbers."""
-    exploded = docs.select(
+    exploded = by_key(docs.select("doc_id", "text"), "doc_id").select(
         "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(PIECE_PATTERN), 0)).alias("piece_idx", "piece"))
     is_word = F.col("piece").rlike(r"^[\p{L}\p{N}]")
     running = (Window.partitionBy("doc_id").orderBy("piece_idx")
@@ -153,3 +155,15 @@ def lexicon_relations(docs: DataFrame, mentions: DataFrame, triggers: DataFrame)
     return edges.select("doc_id", F.col("sentence_id").cast("int"),
                         (F.row_number().over(idx) - 1).cast("int").alias("edge_idx"),
                         F.col("label").alias("text"), F.col("src_pos").cast("long"), F.col("dst_pos").cast("long"))
+
+
+# Reference SQL (DuckDB) for the resolved lexicon, used by the tests.
+LEXICON_RESOLVED_SQL = """
+WITH forms AS (SELECT DISTINCT lower(surface) AS surface, wid, rho, categories FROM lexicon),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY surface
+      ORDER BY rho DESC, wid ASC, categories ASC NULLS FIRST) AS rn
+  FROM forms)
+SELECT surface, len(regexp_extract_all(surface, '[\\p{L}\\p{N}]+'))::INTEGER AS words, wid, rho, categories
+FROM ranked WHERE rn = 1
+"""

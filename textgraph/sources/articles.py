@@ -68,3 +68,20 @@ def article_rejects(articles: DataFrame) -> DataFrame:
              .where(F.col("article_id") != F.col("doc_id"))
              .select("article_id", F.lit("duplicate").alias("reason"), F.col("doc_id").alias("duplicate_of")))
     return blank.unionByName(dupes)
+
+
+# Reference SQL (DuckDB) for the article quarantine, used by the tests. It compares texts
+# directly; the DataFrame version compares digests.
+ARTICLE_REJECTS_SQL = """
+WITH texts AS (
+  SELECT article_id, received_at,
+         concat(coalesce(full_text.text, ''),
+                coalesce(array_to_string(list_transform(full_text.sections, lambda s: coalesce(s.text, '')), ''), '')) AS text
+  FROM articles),
+flagged AS (SELECT *, regexp_full_match(text, '\\s*') AS blank FROM texts),
+docs AS (SELECT text, min(article_id) AS doc_id FROM flagged WHERE NOT blank GROUP BY text)
+SELECT article_id, 'no_text' AS reason, NULL::BIGINT AS duplicate_of FROM flagged WHERE blank
+UNION ALL
+SELECT f.article_id, 'duplicate', d.doc_id FROM flagged f JOIN docs d ON f.text = d.text
+WHERE NOT f.blank AND f.article_id <> d.doc_id
+"""

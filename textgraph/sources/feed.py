@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.functions.partitioning import by_key
 from textgraph.functions.scan import offset_block, running_aggregate
 
 POSITION_SHIFT = 1 << 40
@@ -48,6 +49,8 @@ def classify_records(records: DataFrame) -> DataFrame:
               .when(~F.is_valid_utf8(raw), F.lit("bad_encoding"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
               .when(~F.coalesce(is_text & (text != F.lit("")), F.lit(False)), F.lit("no_text")))
+    if not records.isStreaming:
+        records = by_key(records, "partition", "offset")
     staged = records.select(
         "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
         text.alias("decoded"), reason.alias("reason"))
@@ -99,3 +102,35 @@ def late_records(records: DataFrame, delay_us: int = 3_600_000_000) -> DataFrame
 def drop_envelope_fields(df: DataFrame, fields=ENVELOPE_FIELDS) -> DataFrame:
     """Remove shipper envelope columns when a source exposes them as columns."""
     return df.drop(*[f for f in fields if f in df.columns])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reject list and the
+# late-record report, used by the tests to check the DataFrame versions.
+FEED_REJECTS_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS ts, value
+  FROM feed_records),
+decoded AS (
+  SELECT *, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS raw FROM records),
+classified AS (
+  SELECT "partition", "offset", ts,
+    CASE WHEN value IS NULL THEN 'no_value'
+         WHEN raw IS NULL THEN 'bad_encoding'
+         WHEN NOT coalesce(json_valid(raw), false) OR json_type(raw::JSON) <> 'OBJECT' THEN 'bad_json'
+         WHEN coalesce(json_type(raw::JSON, '$.text'), 'NULL') <> 'VARCHAR'
+              OR json_extract_string(raw::JSON, '$.text') = '' THEN 'no_text'
+    END AS reason
+  FROM decoded)
+SELECT "partition", "offset", ts, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+LATE_FEED_RECORDS_SQL = """
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM feed_records),
+scanned AS (
+  SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM records)
+SELECT "partition", "offset", ts, epoch_us(prior_max) - epoch_us(ts) AS lateness_us
+FROM scanned WHERE epoch_us(prior_max) - epoch_us(ts) > 3600000000
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.functions.partitioning import by_key
 from textgraph.schemas import REPLY_BODY
 
 
@@ -26,6 +27,8 @@ def is_json_object(text):
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Decode every reply body: adds ``parsed``, ``usable``, ``n_nodes`` and ``n_edges``."""
     parsed = F.from_json("body", REPLY_BODY, {"allowNonNumericNumbers": "true"})
+    if not replies.isStreaming:
+        replies = by_key(replies, "doc_id")
     staged = replies.select("reply_id", "doc_id", "attempt", "requested_at", "status", "body",
                             parsed.alias("parsed"))
     nodes = F.col("parsed.nodes")
