@@ -74,3 +74,14 @@ def lexicon_annotations(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame
     joined = docs.select("doc_id", "ts").join(node_map, "doc_id", "left").join(sentences, "doc_id", "left")
     return joined.select((F.col("doc_id") * 16 + 1).alias("reply_id"), "doc_id", F.lit(1).alias("attempt"),
                          F.col("ts").alias("requested_at"), F.lit(200).alias("status"), body.alias("body"))
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so executors need not have the package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

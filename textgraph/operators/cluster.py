@@ -203,3 +203,14 @@ def dominant_cluster(entity_counts: DataFrame, docs: DataFrame) -> DataFrame:
     best = entity_counts.groupBy("doc_id").agg(F.min(key).alias("best"))
     return best.join(docs.select("doc_id", "ts"), "doc_id") \
         .select("doc_id", "ts", F.col("best.prediction").alias("prediction"))
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so executors need not have the package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -73,3 +73,14 @@ def approx_distinct_per_day(docs: DataFrame, nodes: DataFrame, rsd: float = 0.01
     return (b.spine(docs.sparkSession).join(per_day, "bucket", "left")
             .select(F.col("bucket_start").alias("day_start"),
                     F.coalesce(F.col("est"), F.lit(0)).cast("double").alias("est_entities")))
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so executors need not have the package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -29,3 +29,14 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFram
     schema = stream.schema
     return stream.groupBy(key).applyInPandasWithState(
         keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so executors need not have the package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
