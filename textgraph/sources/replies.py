@@ -28,7 +28,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Decode every reply body: adds ``parsed``, ``usable``, ``n_nodes`` and ``n_edges``."""
     parsed = F.from_json("body", REPLY_BODY, {"allowNonNumericNumbers": "true"})
     if not replies.isStreaming:
-        replies = by_key(replies, "doc_id")
+        # Spread decoding by the unique reply id: even a document retried very often is
+        # decoded by many tasks; the per-document choice below combines map-side.
+        replies = by_key(replies, "reply_id")
     staged = replies.select("reply_id", "doc_id", "attempt", "requested_at", "status", "body",
                             parsed.alias("parsed"))
     nodes = F.col("parsed.nodes")
