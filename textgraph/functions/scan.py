@@ -10,7 +10,9 @@ this is a two-level parallel prefix scan:
    each block the value carried in from all earlier blocks;
 4. a window inside each block, joined with that carry, gives the exact result.
 
-A block only has to be small enough for one task; a hot key gets more, finer blocks.
+A block only has to be small enough for one task. Block width is the caller's choice
+(hourly for time, 2**20 offsets for broker partitions); a key whose rows within one
+block are too many for a task needs a finer block expression.
 """
 
 from __future__ import annotations
