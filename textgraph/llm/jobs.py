@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textgraph.llm import packing
+from textgraph.llm import decontamination, language, line_dedup, packing
 from textgraph.sources.tables import read_table
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_digests(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place in the documents that holds a benchmark item, edits included."""
+    return decontamination.find_benchmark_items(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the passages that repeat an earlier document's."""
+    return line_dedup.remove_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that the model has not seen, for measuring it.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    return language.predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
