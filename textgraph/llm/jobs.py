@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.llm import decontamination, language, line_dedup, packing
+from textgraph.llm import decontamination, language, line_dedup, ngram_join, packing
 from textgraph.sources.tables import read_table
 
 
@@ -35,3 +35,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     return language.predict_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 4-word n-gram sets at least 85 % alike."""
+    return ngram_join.near_duplicate_groups(read_table(spark, base_dir, "documents"))
