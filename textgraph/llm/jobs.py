@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.llm import decontamination, language, line_dedup, ngram_join, packing
+from textgraph.llm import (decontamination, language, licenses, line_dedup, neighbours, ngram_join, packing, pii,
+                           quality)
+from textgraph.llm.common import materialize
 from textgraph.sources.tables import read_table
 
 
@@ -40,3 +42,26 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 4-word n-gram sets at least 85 % alike."""
     return ngram_join.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence that each document is, and the licences that its lines name."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"), licenses.license_digests(spark))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, base_dir, "documents")
+    return pii.summarize_personal_data(docs, materialize(pii.find_personal_data(docs), "personal-spans"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned without labels."""
+    docs = read_table(spark, base_dir, "documents")
+    return quality.score_quality(docs, quality.fit_quality_model(docs))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

@@ -43,7 +43,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 7:
         columns = range(1, 1 << max(languages - 1, 0))
         return np.array([[1 if not k or c >> (k - 1) & 1 == 0 else -1 for c in columns]
-                         for k in range(languages)], np.float32).reshape(languages, -1)
+                         for k in range(languages)], np.float32)
     rng = np.random.default_rng(7)
     bits = 8 * int(np.ceil(np.log2(languages)))
     best = max((rng.choice([-1.0, 1.0], (languages, bits)) for _ in range(50)),
@@ -97,6 +97,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
             .mapInArrow(count, "lang string, bucket int, n bigint")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
             .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).orderBy("lang").collect())
+    if not rows:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     languages = [r["lang"] for r in rows]
     share = np.full((len(rows), BUCKETS), 0.5)
     for k, row in enumerate(rows):
@@ -127,16 +129,22 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, PREDICTIONS)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language the model knows; all columns stay.
+def keep_identified(docs: DataFrame, model: LanguageModel, enough_text: int = 200) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language; all columns stay.
 
-    Texts without letters go, and so do those between two languages (ambiguous).
+    Texts without letters go, and so do those of at least ``enough_text`` characters that
+    fit no learned language better than the others. Shorter ones stay: they lack evidence.
     """
     at = docs.columns.index("text")
 
+    def fits(text: str | None) -> bool:
+        if not has_letter(text):
+            return False
+        return not model.languages or len(text) < enough_text or not model.predict(text)[2]
+
     def keep(batches):
         import pyarrow as pa
         for batch in batches:
-            yield batch.filter(pa.array([not model.predict(t.as_py())[2] for t in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([fits(t.as_py()) for t in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

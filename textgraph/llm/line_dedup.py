@@ -54,8 +54,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         "doc_id", "first", "last", "hash",
         F.array_join(F.slice(F.split("text", "\n", -1), F.col("first") + 1, F.col("last") - F.col("first") + 1), "\n").alias("passage"))
         .where(F.col("passage").rlike(r"\S")), "line-passages")
-    earliest = passages.groupBy("hash", "passage").agg(
-        F.min(F.struct("doc_id", "first")).alias("keep"), F.count("*").alias("n")).where("n > 1")
+    # Written out, so that the join deals both sides anew and can split a very common passage.
+    earliest = materialize(passages.groupBy("hash", "passage").agg(
+        F.min(F.struct("doc_id", "first")).alias("keep"), F.count("*").alias("n")).where("n > 1"), "line-earliest")
     return (passages.join(earliest, ["hash", "passage"])
             .where(F.struct("doc_id", "first") != F.col("keep")).select("doc_id", "first", "last"))
 
