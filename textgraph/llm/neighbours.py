@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from textgraph.llm.common import materialize
 
-SHARD_VECTORS = 20_000
-QUERY_BLOCK = 2_000
+SHARD_VECTORS = 10_000
+QUERY_BLOCK = 1_000
 LEAF = 64
 SLACK = 1.15
 
@@ -41,33 +41,56 @@ class VantageTree:
             (self._build(rest[half]), away[half[0]], away[half[-1]]) for half in halves])
         return number
 
+    def _away(self, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(0, 2 - 2 * queries @ self.units[members].T))
+
+    def _homes(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf that each query reaches by always taking the half it lies in."""
+        homes, stack = np.zeros(len(queries), int), [(self.root, np.arange(len(queries)))]
+        while stack:
+            node, active = stack.pop()
+            members, halves = self.nodes[node]
+            homes[active] = node
+            if halves and len(active):
+                (near, _, edge), (far, start, _) = halves
+                inside = self._away(queries[active], members)[:, 0] <= (edge + start) / 2
+                stack += [(near, active[inside]), (far, active[~inside])]
+        return homes
+
     def search(self, queries: np.ndarray, k: int, slack: float) -> np.ndarray:
-        """Positions of the ``k`` nearest vectors per query (-1 where there are fewer)."""
+        """Positions of the ``k`` nearest vectors per query (-1 where there are fewer).
+
+        Each query first looks into its own leaf, so that the walk over the whole tree,
+        made by all queries together, starts with tight bounds.
+        """
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), -1)
+
+        def offer(active: np.ndarray, members: np.ndarray, away: np.ndarray) -> None:
+            better = away.min(axis=1) < best[active, -1]
+            rows, away = active[better], away[better]
+            distance = np.hstack([best[rows], away])
+            which = np.hstack([found[rows], np.broadcast_to(members, away.shape)])
+            order = np.argsort(distance, axis=1, kind="stable")[:, :k]
+            best[rows] = np.take_along_axis(distance, order, axis=1)
+            found[rows] = np.take_along_axis(which, order, axis=1)
+
+        homes = self._homes(queries)
+        for leaf in np.unique(homes):
+            own = (homes == leaf).nonzero()[0]
+            offer(own, self.nodes[leaf][0], self._away(queries[own], self.nodes[leaf][0]))
         stack = [(self.root, np.arange(len(queries)), np.zeros(len(queries)))]
         while stack:
             node, active, least = stack.pop()
-            # Least possible distance, known from the parent; what was found since may rule it out.
-            near = least * slack <= best[active, -1]
-            active = active[near]
-            if not len(active):
-                continue
-            members, halves = self.nodes[node]
-            away = np.sqrt(np.maximum(0, 2 - 2 * queries[active] @ self.units[members].T))
-            distance = np.hstack([best[active], away])
-            which = np.hstack([found[active], np.broadcast_to(members, away.shape)])
-            order = np.argsort(distance, axis=1, kind="stable")[:, :k]
-            best[active] = np.take_along_axis(distance, order, axis=1)
-            found[active] = np.take_along_axis(which, order, axis=1)
-            if halves:
-                own = away[:, 0]
-                bounds = [np.maximum(0, np.maximum(low - own, own - high)) for _, low, high in halves]
-                inner = bounds[0] <= bounds[1]
-                # Each query looks into its own half first; the stack takes the last entry first.
-                for mine, half in ((inner, 1), (~inner, 0), (~inner, 1), (inner, 0)):
-                    if mine.any():
-                        stack.append((halves[half][0], active[mine], bounds[half][mine]))
+            # No vector below is nearer than ``least``, by the triangle inequality.
+            open_ = (least * slack <= best[active, -1]) & (homes[active] != node)
+            active = active[open_]
+            if len(active):
+                members, halves = self.nodes[node]
+                away = self._away(queries[active], members)
+                offer(active, members, away)
+                for half, low, high in halves or ():
+                    stack.append((half, active, np.maximum(0, np.maximum(low - away[:, 0], away[:, 0] - high))))
         return found
 
 
