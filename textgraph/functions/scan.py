@@ -18,6 +18,7 @@ block are too many for a task needs a finer block expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,9 +56,12 @@ def running_aggregate(df: DataFrame, value: str, kind: str, order_by: Sequence[C
     outer = (Window.partitionBy(*keys).orderBy(blk)
              .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(*keys, blk, agg("__total").over(outer).alias("__carry"))
-    joined = local.join(carry, [*keys, blk], "left")
+    # Null-safe: null is a key like any other and carries its value on, too.
+    carry = carry.select("__carry", *[F.col(k).alias(f"__of_{k}") for k in [*keys, blk]])
+    same = [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in [*keys, blk]]
+    joined = local.join(carry, reduce(Column.__and__, same), "left")
     return (joined.withColumn(out, _combine(kind, F.col("__local"), F.col("__carry")))
-            .drop("__local", "__carry", blk))
+            .drop("__local", "__carry", blk, *[f"__of_{k}" for k in [*keys, blk]]))
 
 
 def hour_block(ts: str | Column) -> Column:

@@ -17,8 +17,8 @@ from textgraph.operators import cluster, counts, extract, graph, lookup, sketche
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import load_feed_graphs
-from textgraph.session import new_run_dir
-from textgraph.sinks.writers import publish_snapshot
+from textgraph.session import checkpoint_root, new_run_dir
+from textgraph.sinks.writers import path_exists, publish_snapshot, snapshot_versions, write_output
 from textgraph.sources import articles as article_source
 from textgraph.sources import feed
 from textgraph.sources import replies as reply_source
@@ -41,23 +41,44 @@ def _article_graphs(spark, base_dir):
 
 # Article path ---------------------------------------------------------------------------
 
-def article_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Document table of the article files: ``doc_id, ts, text``."""
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the output ``name`` under a fresh folder and return it read back."""
+    path = write_output(df, new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _json_written(documents: DataFrame, name: str) -> DataFrame:
+    """Write the ``json`` column as JSON Lines, one document a line, beside the table itself."""
+    table = _written(documents, name)
+    table.select("json").write.text(new_run_dir(documents.sparkSession, f"{name}-lines"))
+    return table
+
+
+def _article_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return article_source.article_documents(_articles(spark, base_dir))
 
 
+def article_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the document table of the article files (``doc_id, ts, text``), and beside it
+    the quarantined articles with their reasons."""
+    _written(article_rejects(spark, base_dir), "article-rejects")
+    return _written(_article_documents(spark, base_dir), "article-documents")
+
+
 def article_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return article_source.article_rejects(_articles(spark, base_dir))
 
 
 def article_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Broker messages for the ingested documents: ``key, value`` as bytes."""
-    from textgraph.streaming.messages import encode_messages
-    return encode_messages(article_ingest(spark, base_dir))
+    """Publish the ingested documents as broker messages: ``key, value`` as bytes."""
+    from textgraph.streaming.messages import encode_messages, write_message_files
+    topic = new_run_dir(spark, "article-topic")
+    write_message_files(encode_messages(_article_documents(spark, base_dir)), topic)
+    return spark.read.parquet(topic)
 
 
 def text_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extract.text_segments(article_ingest(spark, base_dir))
+    return extract.text_segments(_article_documents(spark, base_dir))
 
 
 def lexicon_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,13 +86,14 @@ def lexicon_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lexicon_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = article_ingest(spark, base_dir)
-    return extract.lexicon_mentions(docs, extract.lexicon_resolved(read_table(spark, base_dir, "lexicon")))
+    docs = _article_documents(spark, base_dir)
+    mentions = extract.lexicon_mentions(docs, extract.lexicon_resolved(read_table(spark, base_dir, "lexicon")))
+    return _written(mentions, "lexicon-nodes")
 
 
 def lexicon_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     built = _article_graphs(spark, base_dir)
-    return built.edges
+    return _written(built.edges, "lexicon-edges")
 
 
 def article_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,17 +158,17 @@ def rebuild_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graph_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.graph_json(rebuild_graphs(spark, base_dir))
+    return _json_written(exports.graph_json(rebuild_graphs(spark, base_dir)), "graph-documents")
 
 
 def node_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_feed_graphs(spark, base_dir)
-    return graph.node_arrays(g.docs, g.nodes)
+    return _written(graph.node_arrays(g.docs, g.nodes), "node-arrays")
 
 
 def edge_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_feed_graphs(spark, base_dir)
-    return graph.edge_arrays(g.docs, g.edges)
+    return _written(graph.edge_arrays(g.docs, g.edges), "edge-arrays")
 
 
 def viewer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,29 +224,35 @@ def top_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.top_n(relation_totals(spark, base_dir), counts.relation_order(), TOP_N)
 
 
+def _replace_snapshot(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as the next version of snapshot ``name``, at the same place in every run."""
+    spark = df.sparkSession
+    root = os.path.join(checkpoint_root(spark), name)
+    versions = snapshot_versions(spark, root)
+    return spark.read.parquet(publish_snapshot(df, root, versions[-1] + 1 if versions else 1))
+
+
 def entity_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the corpus totals into the previous snapshot and publish the new snapshot."""
     merged = counts.merge_counts(read_table(spark, base_dir, "entity_snapshot"),
                                  entity_totals(spark, base_dir), counts.ENTITY_KEYS)
-    path = publish_snapshot(merged, new_run_dir(spark, "entity-totals"), 1)
-    return spark.read.parquet(path)
+    return _replace_snapshot(merged, "entity-totals")
 
 
 def relation_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = counts.merge_counts(read_table(spark, base_dir, "relation_snapshot"),
                                  relation_totals(spark, base_dir), counts.RELATION_KEYS, drop_null_keys=False)
-    path = publish_snapshot(merged, new_run_dir(spark, "relation-totals"), 1)
-    return spark.read.parquet(path)
+    return _replace_snapshot(merged, "relation-totals")
 
 
 def entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_feed_graphs(spark, base_dir)
-    return counts.entity_leaders(g.docs, g.nodes)
+    return _written(counts.entity_leaders(g.docs, g.nodes), "entity-leaders")
 
 
 def relation_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_feed_graphs(spark, base_dir)
-    return counts.relation_leaders(g.docs, g.edges)
+    return _written(counts.relation_leaders(g.docs, g.edges), "relation-leaders")
 
 
 def approx_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,13 +297,13 @@ def _dominant(g):
 
 
 def dominant_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dominant(load_feed_graphs(spark, base_dir))
+    return _written(_dominant(load_feed_graphs(spark, base_dir)), "dominant-clusters")
 
 
 def leader_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_feed_graphs(spark, base_dir)
-    return exports.leader_json(counts.entity_leaders(g.docs, g.nodes), counts.relation_leaders(g.docs, g.edges),
-                               _dominant(g))
+    return _json_written(exports.leader_json(
+        counts.entity_leaders(g.docs, g.nodes), counts.relation_leaders(g.docs, g.edges), _dominant(g)), "leader-documents")
 
 
 # Lookups ---------------------------------------------------------------------------------------------
@@ -382,7 +410,7 @@ def _graph_stream_run(spark, base_dir):
     run = new_run_dir(spark, "graph-stream")
     out = os.path.join(run, "out")
     _run(start_graph_stream(read_table_stream(spark, base_dir, "feed_records"),
-                            read_table(spark, base_dir, "annotator_replies"), out,
+                            lambda: read_table(spark, base_dir, "annotator_replies"), out,
                             os.path.join(run, "checkpoint")))
     return out
 
@@ -430,7 +458,7 @@ def stream_document_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     out = os.path.join(run, "out")
     _run(start_histogram(read_table_stream(spark, base_dir, "feed_records"), out,
                          os.path.join(run, "checkpoint")))
-    if not os.path.exists(out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, documents bigint")
     return spark.read.parquet(out)
 

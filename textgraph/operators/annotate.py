@@ -29,7 +29,8 @@ Annotator = Callable[[int, str], tuple[int, str | None]]
 def annotate(docs: DataFrame, make_annotator: Callable[[], Annotator], max_attempts: int = 3,
              backoff_seconds: float = 0.0) -> DataFrame:
     """Send each document's text to the annotator, retrying a failed call up to
-    ``max_attempts`` times; one row per attempt (``reply_id = doc_id * 16 + attempt``)."""
+    ``max_attempts`` times; one row per attempt (``reply_id``: ``doc_id`` shifted by four
+    bits, plus the attempt)."""
     def run(batches):
         annotator = make_annotator()
         for pdf in batches:
@@ -41,7 +42,7 @@ def annotate(docs: DataFrame, make_annotator: Callable[[], Annotator], max_attem
                         status, body = annotator(int(doc_id), text)
                     except Exception as exc:  # a transport failure counts as a failed attempt
                         status, body = 599, str(exc)
-                    rows.append((int(doc_id) * 16 + attempt, int(doc_id), attempt, requested, int(status), body))
+                    rows.append(((int(doc_id) * 16 + attempt + (1 << 63)) % (1 << 64) - (1 << 63), int(doc_id), attempt, requested, int(status), body))
                     if status == 200:
                         break
                     if backoff_seconds:
@@ -72,7 +73,7 @@ def lexicon_annotations(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame
                                   "edge_name:string>>>>")).alias("sentences")),
         {"ignoreNullFields": "false"})
     joined = docs.select("doc_id", "ts").join(node_map, "doc_id", "left").join(sentences, "doc_id", "left")
-    return joined.select((F.col("doc_id") * 16 + 1).alias("reply_id"), "doc_id", F.lit(1).alias("attempt"),
+    return joined.select((F.shiftleft("doc_id", 4) + 1).alias("reply_id"), "doc_id", F.lit(1).alias("attempt"),
                          F.col("ts").alias("requested_at"), F.lit(200).alias("status"), body.alias("body"))
 
 

@@ -27,20 +27,21 @@ CLUSTERED_SCHEMA = ("doc_id long, node_key string, text string, categories array
                     "features array<double>, prediction int")
 
 
+def feature_vector(columns=FEATURE_COLUMNS):
+    return F.array(*[F.col(c).cast("double") for c in columns]).alias("features")
+
+
 def node_features(nodes: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     """``doc_id, node_key, features``: the chosen columns as doubles, nulls and NaN kept."""
-    return nodes.select("doc_id", "node_key",
-                        F.array(*[F.col(c).cast("double") for c in columns]).alias("features"))
+    return nodes.select("doc_id", "node_key", feature_vector(columns))
 
 
 def clusterable_nodes(nodes: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     """Nodes that take part in clustering: text and categories present (an empty list
     counts as present) and every feature neither null nor NaN."""
-    feats = node_features(nodes, columns)
-    joined = nodes.select("doc_id", "node_key", "text", "categories").join(feats, ["doc_id", "node_key"])
     complete = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
-    return joined.where(F.col("text").isNotNull() & F.col("categories").isNotNull() & complete) \
-        .select("doc_id", "node_key", "text", "categories", "features")
+    return (nodes.select("doc_id", "node_key", "text", "categories", feature_vector(columns))
+            .where(F.col("text").isNotNull() & F.col("categories").isNotNull() & complete))
 
 
 def kmeans_labels(points: np.ndarray, k: int, max_iter: int) -> np.ndarray:

@@ -37,6 +37,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whichever file system it names."""
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def publish_snapshot(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as snapshot ``version`` under ``root``.
 

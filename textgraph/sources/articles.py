@@ -21,19 +21,26 @@ _BLANK = r"(?U)^\s*$"
 def read_articles(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Read article files with the declared schema.
 
-    ``json`` files may hold one JSON array of articles each (multi-line JSON) or JSON
-    Lines; ``parquet`` reads the columnar form.
+    ``json`` files hold one JSON array of articles each, ``jsonl`` files one article a
+    line (such files are split over tasks); ``parquet`` reads the columnar form. Articles
+    delivered without an ``article_id`` get one from their text, the same on every read.
     """
     reader = spark.read.schema(ARTICLES)
-    if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.format(fmt).load(path)
+    if fmt in ("json", "jsonl"):
+        articles = reader.option("multiLine", fmt == "json").json(path)
+    else:
+        articles = reader.format(fmt).load(path)
+    own = F.shiftrightunsigned(F.xxhash64(_text()), 1)
+    return articles.withColumn("article_id", F.coalesce("article_id", own))
+
+
+def _text():
+    return F.concat_ws("", F.col("full_text.text"), F.col("full_text.sections.text"))
 
 
 def assemble_full_text(articles: DataFrame) -> DataFrame:
     """Adds ``text``: lead then section texts, no separator, null parts skipped."""
-    return articles.withColumn(
-        "text", F.concat_ws("", F.col("full_text.text"), F.col("full_text.sections.text")))
+    return articles.withColumn("text", _text())
 
 
 def _keyed(articles: DataFrame) -> DataFrame:

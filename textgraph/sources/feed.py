@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.partitioning import by_key
 from textgraph.functions.scan import offset_block, running_aggregate
+from textgraph.sources.replies import is_whole_object
 
 POSITION_SHIFT = 1 << 40
 
@@ -29,7 +30,7 @@ def record_position(partition: str = "partition", offset: str = "offset") -> Col
 def key_as_doc_id(key: str = "key") -> Column:
     """The record key read as an ASCII decimal integer, else null."""
     text = F.col(key).cast("string")
-    return F.when(text.rlike(r"^[0-9]{1,19}$"), F.expr(f"try_cast(cast({key} as string) as bigint)"))
+    return F.when(text.rlike(r"^[0-9]{1,19}\z"), F.expr(f"try_cast(cast({key} as string) as bigint)"))
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -41,13 +42,13 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     message = F.from_json(raw, "text variant")
-    is_object = F.json_object_keys(raw).isNotNull()
+    is_object = is_whole_object(raw)
     member = message["text"]
     is_text = F.schema_of_variant(member) == F.lit("STRING")
     text = F.variant_get(member, "$", "string")
     reason = (F.when(F.col("value").isNull(), F.lit("no_value"))
               .when(~F.is_valid_utf8(raw), F.lit("bad_encoding"))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+              .when(~is_object, F.lit("bad_json"))
               .when(~F.coalesce(is_text & (text != F.lit("")), F.lit(False)), F.lit("no_text")))
     if not records.isStreaming:
         records = by_key(records, "partition", "offset")

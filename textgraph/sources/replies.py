@@ -7,21 +7,33 @@ the usable reply with the smallest ``(requested_at, reply_id)`` is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.functions.partitioning import by_key
 from textgraph.schemas import REPLY_BODY
 
 
-def is_json_object(text):
+def is_whole_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object with nothing after it.
+
+    JSON functions stop at the end of the first value. What follows it would have to open
+    with ``]`` to pass inside an array and with ``}`` to pass inside an object, so a text
+    that passes inside both holds nothing more.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & closed, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object; bare NaN numbers are allowed.
 
     The decoder itself is lenient (it keeps what it read of a truncated body), so
     completeness is checked separately on a copy whose NaN tokens read as null.
     """
     neutral = F.regexp_replace(text, r"([:\[,]\s*)NaN(?=\s*[,\]}])", "$1null")
-    return F.coalesce(F.json_object_keys(neutral).isNotNull(), F.lit(False))
+    return is_whole_object(neutral)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -82,8 +94,9 @@ def distinct_node_entries(nodes):
     first entry of each key: no shuffle, and usable on a stream."""
     tagged = F.transform(F.map_entries(nodes), lambda e, i: F.struct(
         e["key"].alias("key"), (-i).alias("neg_pos"), e["value"].alias("value")))
-    ordered = F.array_sort(tagged)
-    return F.filter(ordered, lambda e, i: (i == 0) | (F.get(ordered, i - 1)["key"] != e["key"]))
+    # A one-element array sorts the entries once, not again for every entry looked at.
+    return F.flatten(F.transform(F.array(F.array_sort(tagged)), lambda ordered: F.filter(
+        ordered, lambda e, i: (i == 0) | (F.get(ordered, i - 1)["key"] != e["key"]))))
 
 
 def reply_nodes(chosen: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textgraph.sinks.writers import write_batch
+from textgraph.sinks.writers import path_exists, write_batch
 from textgraph.sources import feed
 
 ACCEPTED = "accepted"
@@ -43,7 +43,7 @@ def start_feed_ingest(records: DataFrame, out_dir: str, checkpoint: str,
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
 

@@ -11,6 +11,7 @@ batch rewrites identical files and a restart resumes from the checkpoint.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.operators import cluster, counts, graph
 from textgraph.plans.feed_graphs import graphs_of_documents
-from textgraph.sinks.writers import latest_snapshot, publish_snapshot, write_batch
+from textgraph.sinks.writers import latest_snapshot, path_exists, publish_snapshot, write_batch
 from textgraph.sources import feed
 from textgraph.streaming.state import first_per_key
 
 BATCH_OUTPUTS = ("documents", "rejects", "graphs", "nodes", "edges", "node_arrays", "edge_arrays",
                  "entity_leaders", "relation_leaders", "dominant_clusters")
 SNAPSHOTS = ("entity_totals", "relation_totals")
+WAITING = "waiting"  # snapshots of the documents that have no usable reply yet
+WAITING_SCHEMA = "doc_id bigint, ts timestamp, text string, partition int, offset bigint"
 
 
 def _snapshot(spark: SparkSession, root: str, before: int, schema: str) -> DataFrame:
@@ -32,8 +35,12 @@ def _snapshot(spark: SparkSession, root: str, before: int, schema: str) -> DataF
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame, out_dir: str) -> None:
-    """Run one micro-batch of first-seen records through the graph operators."""
+def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame | Callable[[], DataFrame],
+                  out_dir: str) -> None:
+    """Run one micro-batch of first-seen records through the graph operators.
+
+    Documents that had no usable reply in earlier batches are tried again with it.
+    """
     spark = batch.sparkSession
     path = {name: os.path.join(out_dir, name) for name in BATCH_OUTPUTS + SNAPSHOTS}
     batch.persist()
@@ -41,7 +48,10 @@ def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame, out_dir:
                 path["rejects"], batch_id)
     docs = batch.where("reason is null").select("doc_id", "ts", "text", "partition", "offset")
     write_batch(docs, path["documents"], batch_id)
-    mine = replies.join(docs.select("doc_id"), "doc_id", "left_semi")
+    waiting = os.path.join(out_dir, WAITING)
+    docs = docs.unionByName(_snapshot(spark, waiting, batch_id, WAITING_SCHEMA))
+    current = replies() if callable(replies) else replies
+    mine = current.join(docs.select("doc_id"), "doc_id", "left_semi")
     g = graphs_of_documents(docs, mine)
     write_batch(g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
                                "rho", "categories"), path["nodes"], batch_id)
@@ -51,6 +61,7 @@ def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame, out_dir:
     edges = spark.read.parquet(os.path.join(path["edges"], f"batch_id={batch_id}"))
     write_batch(graph.graph_documents(g.docs, nodes, edges), path["graphs"], batch_id)
     gdocs = spark.read.parquet(os.path.join(path["graphs"], f"batch_id={batch_id}")).select("doc_id", "ts")
+    publish_snapshot(docs.join(gdocs, "doc_id", "left_anti"), waiting, batch_id)
     write_batch(graph.node_arrays(gdocs, nodes), path["node_arrays"], batch_id)
     write_batch(graph.edge_arrays(gdocs, edges), path["edge_arrays"], batch_id)
     prev_e = _snapshot(spark, path["entity_totals"], batch_id, "text string, categories array<string>, count bigint")
@@ -76,10 +87,14 @@ def first_seen_records(records: DataFrame) -> DataFrame:
         .drop("first_key")
 
 
-def start_graph_stream(records: DataFrame, replies: DataFrame, out_dir: str, checkpoint: str,
+def start_graph_stream(records: DataFrame, replies: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the graph stream over ``records`` (streaming feed records) with the annotator
-    ``replies`` (a table) and write all outputs under ``out_dir``."""
+    ``replies`` and write all outputs under ``out_dir``.
+
+    ``replies`` is a table, or a function that reads it: then each micro-batch also sees
+    the replies that arrived since the stream began.
+    """
     stream = first_seen_records(records)
     writer = (stream.writeStream.foreachBatch(lambda b, i: process_batch(b, i, replies, out_dir))
               .option("checkpointLocation", checkpoint))
@@ -96,6 +111,6 @@ def read_stream_output(spark: SparkSession, out_dir: str, name: str, schema: str
         if path is None:
             return spark.createDataFrame([], schema)
         return spark.read.parquet(path)
-    if not os.path.exists(root) and not root.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(root).drop("batch_id")

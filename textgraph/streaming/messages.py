@@ -12,6 +12,11 @@ def encode_messages(docs: DataFrame) -> DataFrame:
                        F.encode(F.to_json(F.struct("text")), "UTF-8").alias("value"))
 
 
+def write_message_files(messages: DataFrame, folder: str) -> None:
+    """Publish ``key, value`` rows to a topic kept as files, which file streams read."""
+    messages.write.mode("append").parquet(folder)
+
+
 def write_messages(messages: DataFrame, topic: str, servers: str) -> None:
     """Publish ``key, value`` rows to a Kafka topic (needs the Kafka connector on the classpath)."""
     (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -22,9 +22,13 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFram
     def keep_first(_key, batches, state):
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        # One frame at a time: a key with very many rows never gathers in memory.
+        first = None
+        for frame in batches:
+            rows = frame if first is None else pd.concat([first, frame], ignore_index=True)
+            first = rows.sort_values(order, kind="mergesort").head(1)
         state.update((True,))
-        yield rows.sort_values(order, kind="mergesort").head(1)[columns]
+        yield first[columns]
 
     schema = stream.schema
     return stream.groupBy(key).applyInPandasWithState(
