@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import cluster, counts, extract, graph, lookup, sketches, timeseries
+from textgraph.operators import (agreement, cluster, corpus_graph as corpus, counts, extract, graph, lookup, sketches,
+                                 timeseries)
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import load_feed_graphs
@@ -306,6 +307,51 @@ def leader_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
         counts.entity_leaders(g.docs, g.nodes), counts.relation_leaders(g.docs, g.edges), _dominant(g)), "leader-documents")
 
 
+# The graph of the whole corpus --------------------------------------------------------------------
+
+def corpus_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all graph documents into one stored graph of the corpus; return its relations."""
+    root = new_run_dir(spark, "corpus-graph")
+    g = load_feed_graphs(spark, base_dir)
+    corpus.merge_into_graph(g.nodes, g.edges, root)
+    return corpus.read_graph(spark, root)
+
+
+def repurposing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drugs that may help against further diseases, by the genes and proteins between them."""
+    return corpus.repurposing_candidates(corpus_graph(spark, base_dir), load_feed_graphs(spark, base_dir).nodes)
+
+
+def entity_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each entity of the corpus graph is."""
+    return corpus.entity_importance(corpus_graph(spark, base_dir), new_run_dir(spark, "entity-importance"))
+
+
+# Built-in extractor beside the annotator ---------------------------------------------------------
+
+def _article_replies(spark, base_dir, built):
+    """Documents with a chosen reply, and those replies, decoded."""
+    documents = built.documents.select("doc_id")
+    parsed = reply_source.parse_replies(read_table(spark, base_dir, "article_replies").join(documents, "doc_id", "left_semi"))
+    outcomes = reply_source.annotation_outcomes(parsed)
+    return outcomes.where("outcome = 'ok'").select("doc_id"), reply_source.chosen_replies(parsed, outcomes)
+
+
+def extractor_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per annotated article, the mentions that the extractor and the annotator share."""
+    built = _article_graphs(spark, base_dir)
+    annotated, chosen = _article_replies(spark, base_dir, built)
+    mentions = built.nodes.join(annotated, "doc_id", "left_semi")
+    return agreement.extractor_agreement(annotated, mentions, reply_source.reply_nodes(chosen))
+
+
+def article_relation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relation labels of the extractor over all articles, beside the annotator's."""
+    built = _article_graphs(spark, base_dir)
+    annotated, chosen = _article_replies(spark, base_dir, built)
+    return agreement.relation_totals_by_side(annotated, built.edges, reply_source.reply_edges(chosen))
+
+
 # Lookups ---------------------------------------------------------------------------------------------
 
 def _lookups(spark, base_dir):

@@ -114,6 +114,7 @@ TABLES = {
     "articles": ARTICLES,
     "feed_records": FEED_RECORDS,
     "annotator_replies": ANNOTATOR_REPLIES,
+    "article_replies": ANNOTATOR_REPLIES,
     "lexicon": LEXICON,
     "trigger_words": TRIGGER_WORDS,
     "entity_snapshot": ENTITY_TOTALS,
