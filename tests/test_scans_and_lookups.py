@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.scan import offset_block, running_aggregate
 from textgraph.operators import lookup
+from textgraph.plans.feed_graphs import build_feed_graphs, load_feed_graphs
+from textgraph.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -54,8 +56,19 @@ def test_lookup_replay_matches_brute_force(spark):
         assert got[lid] == want, lid
 
 
-def test_lookups_on_empty_graphs(spark):
-    empty = spark.createDataFrame([], "doc_id long, ts timestamp, nodes array<string>, links array<string>")
-    assert lookup.latest_graph(empty).count() == 0
+def test_lookups_return_the_graphs_asked_for(spark, small_tables):
+    tables = load_feed_graphs(spark, small_tables)
+    graphs = {r.doc_id: (r.ts, r.nodes, r.links) for r in tables.graphs.collect()}
+    newest = lookup.latest_graph(tables).first()
+    assert (newest.timestamp, newest.id) == max((g[0], d) for d, g in graphs.items())
+    asked = spark.createDataFrame([(d, "get-doc-by-id") for d in [*list(graphs)[:3], -5, None]], "doc_id long, route string")
+    assert {r.id: (r.timestamp, r.nodes, r.edges) for r in lookup.graphs_by_id(tables, asked).collect()} == {
+        d: graphs[d] for d in list(graphs)[:3]}
+
+
+def test_lookups_on_empty_graphs(spark, small_tables):
+    none = build_feed_graphs(read_table(spark, small_tables, "feed_records").where("false"), read_table(spark, small_tables, "annotator_replies"))
+    empty = none.docs
+    assert lookup.latest_graph(none).count() == 0
     assert lookup.graph_count(empty).first().graphs == 0
     assert lookup.list_graph_ids(empty).count() == 0

@@ -78,3 +78,31 @@ def test_feed_ingest_stream_equals_batch(spark, small_tables, scratch):
     want = sorted(tuple(r) for r in feed.feed_documents(classified).collect())
     assert got == want
     assert feed_stream.ingested_rejects(spark, out).count() == feed.feed_rejects(classified).count()
+
+
+def test_documents_annotated_later_get_their_graph(spark, small_tables, scratch):
+    parts = _split_feed(spark, small_tables, os.path.join(scratch, "staged"), 2)
+    inbox, out, ckpt = (os.path.join(scratch, name) for name in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    replies = read_table(spark, small_tables, "annotator_replies")
+    for i, arrived in enumerate((replies.where("false"), replies)):
+        for f in os.listdir(parts[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(parts[i], f), os.path.join(inbox, f"{i}-{f}"))
+        stream = read_file_stream(spark, inbox, FEED_RECORDS)
+        q = start_graph_stream(stream, lambda: arrived, out, ckpt)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = _graph_rows(read_stream_output(spark, out, "graphs"))
+    assert got == _graph_rows(load_feed_graphs(spark, small_tables).graphs)
+
+
+def test_scans_of_daily_outputs_skip_other_days(spark, small_tables, scratch):
+    from textgraph.plans.outputs import scan_outputs
+    from textgraph.sinks.writers import write_by_day
+    nodes = load_feed_graphs(spark, small_tables).nodes
+    write_by_day(nodes, scratch)
+    found = scan_outputs(spark, scratch, "2025-03-08T00:00:00Z", "2025-03-15T00:00:00Z")
+    want = nodes.where("ts >= timestamp'2025-03-08T00:00:00Z' and ts < timestamp'2025-03-15T00:00:00Z'")
+    assert found.count() == want.count() > 0 and "day" not in found.columns
+    assert 0 < len(found.inputFiles()) and "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().toString()

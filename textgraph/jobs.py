@@ -19,7 +19,7 @@ from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import load_feed_graphs
 from textgraph.session import checkpoint_root, new_run_dir
-from textgraph.sinks.writers import path_exists, publish_snapshot, snapshot_versions, write_output
+from textgraph.sinks.writers import path_exists, publish_snapshot, snapshot_versions, write_by_day, write_output
 from textgraph.sources import articles as article_source
 from textgraph.sources import feed
 from textgraph.sources import replies as reply_source
@@ -194,8 +194,7 @@ def scan_outputs_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the node output, then read back the nodes of one week, as a dashboard does."""
     out = new_run_dir(spark, "node-output")
     g = load_feed_graphs(spark, base_dir)
-    g.nodes.select("doc_id", "ts", "node_key", "text", "start_pos", "end_pos", "wid", "rho", "categories") \
-        .write.mode("overwrite").parquet(out)
+    write_by_day(g.nodes.select("doc_id", "ts", "node_key", "text", "start_pos", "end_pos", "wid", "rho", "categories"), out)
     return outputs.scan_outputs(spark, out, SCAN_START, SCAN_END)
 
 
@@ -359,7 +358,7 @@ def _lookups(spark, base_dir):
 
 
 def latest_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.latest_graph(rebuild_graphs(spark, base_dir))
+    return lookup.latest_graph(load_feed_graphs(spark, base_dir))
 
 
 def list_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +366,7 @@ def list_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graphs_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.graphs_by_id(rebuild_graphs(spark, base_dir), _lookups(spark, base_dir))
+    return lookup.graphs_by_id(load_feed_graphs(spark, base_dir), _lookups(spark, base_dir))
 
 
 def graph_count(spark: SparkSession, base_dir: str) -> DataFrame:

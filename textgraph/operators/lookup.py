@@ -17,9 +17,14 @@ def _as_reply(graphs: DataFrame) -> DataFrame:
                          F.col("links").alias("edges"))
 
 
-def latest_graph(graphs: DataFrame) -> DataFrame:
-    """The newest graph (greatest ts, then doc_id); no row when there is none."""
-    return _as_reply(graphs.orderBy(F.col("ts").desc(), F.col("doc_id").desc()).limit(1))
+def latest_graph(tables) -> DataFrame:
+    """The newest graph (greatest ts, then doc_id); no row when there is none.
+
+    ``tables`` (here and in ``graphs_by_id``) has the flat ``docs``, ``nodes`` and
+    ``edges``; only the graphs that are returned get nested.
+    """
+    newest = tables.docs.orderBy(F.col("ts").desc(), F.col("doc_id").desc()).limit(1)
+    return _as_reply(tables.graphs_of(newest))
 
 
 def list_graph_ids(graphs: DataFrame, limit: int = 100) -> DataFrame:
@@ -36,9 +41,9 @@ def requested_ids(lookups: DataFrame) -> DataFrame:
             .select("doc_id").distinct())
 
 
-def graphs_by_id(graphs: DataFrame, lookups: DataFrame) -> DataFrame:
+def graphs_by_id(tables, lookups: DataFrame) -> DataFrame:
     """Every requested id that is a graph; unknown ids give no row."""
-    return _as_reply(graphs.join(requested_ids(lookups), "doc_id", "left_semi"))
+    return _as_reply(tables.graphs_of(tables.docs.join(requested_ids(lookups), "doc_id", "left_semi")))
 
 
 def graph_count(graphs: DataFrame) -> DataFrame:
@@ -70,8 +75,11 @@ def lookup_replay(graphs: DataFrame, lookups: DataFrame, list_cap: int = 100) ->
     scanned = running_aggregate(counted, "latest", "max", order, hour_block("t"), out="newest")
     at_request = scanned.where(F.col("kind") == 1).select(
         F.col("ord").alias("lookup_id"), "seen", F.col("newest.doc_id").alias("newest_id"))
-    fetched = (lookups.join(docs.withColumnRenamed("ts", "doc_ts"), "doc_id", "left")
-               .select("lookup_id", "route", "requested_at", "doc_id", "doc_ts"))
+    # Only fetches by id need the join; the other requests have no id and would all meet in one task.
+    columns = ["lookup_id", "route", "requested_at", "doc_id", "doc_ts"]
+    by_id = F.coalesce((F.col("route") == BY_ID_ROUTE) & F.col("doc_id").isNotNull(), F.lit(False))
+    fetched = (lookups.where(by_id).join(docs.withColumnRenamed("ts", "doc_ts"), "doc_id", "left").select(columns)
+               .unionByName(lookups.where(~by_id).withColumn("doc_ts", F.lit(None).cast("timestamp")).select(columns)))
     joined = fetched.join(at_request, "lookup_id")
     route = F.col("route")
     seen_doc = F.col("doc_ts").isNotNull() & (F.col("doc_ts") <= F.col("requested_at"))

@@ -47,8 +47,14 @@ def auto_interval_seconds(first_us: int, last_us: int) -> int:
     return AUTO_INTERVALS[-1]
 
 
-def buckets_for(docs: DataFrame, interval_seconds: int | None = None, ts: str = "ts") -> Buckets | None:
-    """Bucket layout over the documents' time range; None when there are no documents."""
+def buckets_for(docs: DataFrame, interval_seconds: int | Buckets | None = None, ts: str = "ts") -> Buckets | None:
+    """Bucket layout over the documents' time range; None when there are no documents.
+
+    Panels pass their ``interval_seconds`` on to here. It may be a layout found before, so
+    that several panels over the same documents look up their range once.
+    """
+    if isinstance(interval_seconds, Buckets):
+        return interval_seconds
     row = docs.agg(F.min(F.unix_micros(ts)).alias("lo"), F.max(F.unix_micros(ts)).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None

@@ -30,6 +30,11 @@ class FeedGraphs:
     def graphs(self) -> DataFrame:
         return graph_documents(self.docs, self.nodes, self.edges)
 
+    def graphs_of(self, docs: DataFrame) -> DataFrame:
+        """The graphs of ``docs`` (``doc_id, ts``) alone: other nodes and edges aren't nested."""
+        ids = docs.select("doc_id")
+        return graph_documents(docs, self.nodes.join(ids, "doc_id", "left_semi"), self.edges.join(ids, "doc_id", "left_semi"))
+
 
 def build_feed_graphs(records: DataFrame, reply_rows: DataFrame) -> FeedGraphs:
     classified = feed.classify_records(records)

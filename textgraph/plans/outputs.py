@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textgraph.operators import cluster, counts, graph, timeseries
 from textgraph.plans.feed_graphs import FeedGraphs
-from textgraph.sinks.writers import write_output
+from textgraph.sinks.writers import write_by_day, write_output
 
 OUTPUTS = ("graphs", "nodes", "edges", "node_arrays", "edge_arrays", "entity_leaders",
            "relation_leaders", "dominant_clusters", "entity_totals", "relation_totals")
@@ -32,12 +32,12 @@ def rebuild_outputs(g: FeedGraphs, out_dir: str, fmt: str = "parquet") -> dict[s
     """
     spark = g.docs.sparkSession
     paths = output_paths(out_dir)
-    write_output(g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
+    write_by_day(g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
                                 "rho", "categories"), paths["nodes"], fmt)
-    write_output(g.edges.select("doc_id", "ts", "sentence_id", "edge_idx", "text", "src_pos", "dst_pos"),
+    write_by_day(g.edges.select("doc_id", "ts", "sentence_id", "edge_idx", "text", "src_pos", "dst_pos"),
                  paths["edges"], fmt)
-    nodes = spark.read.format(fmt).load(paths["nodes"])
-    edges = spark.read.format(fmt).load(paths["edges"])
+    nodes = spark.read.format(fmt).load(paths["nodes"]).drop("day")
+    edges = spark.read.format(fmt).load(paths["edges"]).drop("day")
     docs = g.docs
     write_output(graph.graph_documents(docs, nodes, edges), paths["graphs"], fmt)
     docs = spark.read.format(fmt).load(paths["graphs"]).select("doc_id", "ts")
@@ -54,14 +54,22 @@ def rebuild_outputs(g: FeedGraphs, out_dir: str, fmt: str = "parquet") -> dict[s
 
 
 def scan_outputs(spark: SparkSession, path: str, start=None, end=None, fmt: str = "parquet") -> DataFrame:
-    """Rows of a written output with ``start <= ts < end`` (either bound optional); the
-    range predicate is pushed into the Parquet scan."""
+    """Rows of a written output with ``start <= ts < end`` (either bound optional).
+
+    The range is pushed into the Parquet scan; of outputs written by day, only the folders
+    of the range (and of a day on either side, for any session time zone) are read.
+    """
     df = spark.read.format(fmt).load(path)
+    daily = "day" in df.columns
     if start is not None:
-        df = df.where(F.col("ts") >= F.lit(start).cast("timestamp"))
+        first = F.lit(start).cast("timestamp")
+        df = df.where(F.col("ts") >= first)
+        df = df.where(F.col("day") >= F.date_sub(first, 1)) if daily else df
     if end is not None:
-        df = df.where(F.col("ts") < F.lit(end).cast("timestamp"))
-    return df
+        last = F.lit(end).cast("timestamp")
+        df = df.where(F.col("ts") < last)
+        df = df.where(F.col("day") <= F.date_add(last, 1)) if daily else df
+    return df.drop("day") if daily else df
 
 
 def dashboard_refresh(spark: SparkSession, out_dir: str, start=None, end=None,
@@ -76,6 +84,7 @@ def dashboard_refresh(spark: SparkSession, out_dir: str, start=None, end=None,
     rel = scan_outputs(spark, paths["relation_leaders"], start, end, fmt)
     dom = scan_outputs(spark, paths["dominant_clusters"], start, end, fmt)
     docs = graphs.select("doc_id", "ts")
+    interval_seconds = timeseries.buckets_for(docs, interval_seconds)  # one look at the range for all panels
 
     def long(df, panel, series_cols, term=None):
         parts = []

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 
 def write_output(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     """Write ``df`` to ``path`` in ``fmt`` (parquet, json or any installed connector)."""
@@ -21,6 +23,13 @@ def write_output(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ov
     return path
 
 
+def write_by_day(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` in one folder per UTC day of ``ts``, so that scans of a time range skip the rest."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    df.withColumn("day", day).write.mode("overwrite").partitionBy("day").format(fmt).save(path)
+    return path
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
