@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textgraph.llm.bloom import add_possible
 from textgraph.llm.common import materialize
 
-CUT_EVERY = 3  # a line ends a chunk with this chance
+CUT_EVERY = 2  # of so many lines, one may end a chunk
 
 
 def _chunks(text: Column) -> Column:
@@ -25,8 +25,12 @@ def _chunks(text: Column) -> Column:
         # The window is two lines: the earlier hash is shifted and mixed with the later one.
         window = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("bigint")), F.slice(hashes, 1, F.size(hashes) - 1)),
                             lambda here, before: F.xxhash64(F.shiftleft(before, 1).bitwiseXOR(here)))
-        ends = F.filter(F.transform(window, lambda w, i: F.when((F.pmod(w, F.lit(CUT_EVERY)) == 0) | (i == F.size(hashes) - 1), i)),
-                        lambda e: e.isNotNull())
+        may_end = F.transform(window, lambda w: F.pmod(w, F.lit(CUT_EVERY)) == 0)
+        # Never after two lines running, nor one line from either end of the text: a chunk
+        # has two lines at least, so a repeated text goes whole and leaves no single lines.
+        last = F.size(hashes) - 1
+        ends = F.flatten(F.transform(F.array(may_end), lambda may: F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
+            (i > 0) & (i < last - 1) & F.get(may, i) & ~F.get(may, i - 1)))))
         starts = F.concat(F.array(F.lit(0)), F.transform(F.slice(ends, 1, F.size(ends) - 1), lambda e: e + 1))
         return F.zip_with(starts, ends, lambda a, b: F.struct(
             a.alias("first"), b.alias("last"), F.xxhash64(F.slice(hashes, a + 1, b - a + 1)).alias("hash")))
