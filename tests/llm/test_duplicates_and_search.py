@@ -51,19 +51,21 @@ def test_benchmark_items_with_edits_are_found(spark):
 
 def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(6)
-    line = lambda: " ".join(rng.choices(["one", "two", "three", "four", "five"], k=12))
-    shared = [line() for _ in range(40)]
-    rows = [(i, "\n".join([line() for _ in range(i % 5)] + shared + [line() for _ in range(3)]), "x") for i in range(12)]
-    rows += [(50, None, "x"), (51, "", "x"), (52, "\n\n\n\n", "x"), (53, "\n\n\n\n", "x"), (54, "alone", None), (55, "alone", None)]
-    out = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    texts = {r[0]: r[1] for r in rows}
-    assert len(out) == len(rows) and out[0].text == texts[0]
-    for i in range(1, 12):
-        kept = out[i].text.split("\n")
-        assert out[i].removed_lines >= 25 and len(kept) + out[i].removed_lines == len(texts[i].split("\n"))
-        own = [x for x in texts[i].split("\n") if x not in shared]
-        assert [x for x in kept if x not in shared] == own
-    assert all(out[i].text == texts[i] for i in range(50, 56))
+    line = lambda n=12: " ".join(rng.choices(["one", "two", "three", "four", "five", "six", "seven"], k=n))
+    short, shared, long = [line(), "", line()], [line() for _ in range(40)], line(60)
+    texts = {i: "\n".join([line() for _ in range(i % 5)] + (shared if i % 2 else short) + [line() for _ in range(3)]) for i in range(12)}
+    texts |= {20: f"{line()}\n{long}\n{line()}", 21: f"{line()}\n{line()}\n{long}", 22: "a b\nc d\na b\nc d\na b", 23: "x y\nalone"}
+    texts |= {50: None, 51: "", 52: "\n\n\n\n", 53: "\n\n\n\n", 54: "alone", 55: "alone"}
+    rows = [(i, t, "x") for i, t in texts.items()] + [(None, texts[3], "x"), (60, texts[5], "x"), (60, texts[5], None)]
+    out = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).where("doc_id is not null").collect()}
+    whole = [0, 20, 23, *range(50, 56)]
+    assert all(out[i].text == texts[i] and out[i].removed_lines == 0 for i in whole)
+    for i in range(2, 12):
+        passage = shared if i % 2 else short
+        own = [x for x in texts[i].split("\n") if x not in passage]
+        assert out[i].removed_lines >= len(passage) and (i in (3, 5) or out[i].text.split("\n") == own)
+    assert out[21].text == "\n".join(texts[21].split("\n")[:2]) and out[22].text == "a b\nc d"
+    assert out[60].text == "" and out[60].removed_lines == len(texts[5].split("\n"))
 
 
 def test_exact_search_equals_brute_force(spark, monkeypatch):

@@ -1,9 +1,10 @@
 """Remove passages of several lines that repeat across the corpus.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut, so the
-same passage is cut alike wherever it stands. Chunks of two lines or more whose hash occurs
-again are compared byte by byte, and all but the first occurrence are removed. Everything
-is DataFrame functions; only chunks that may repeat carry their text through a shuffle.
+A rolling hash runs over the hashes of each two neighbouring lines. A text is cut where that
+hash occurs nowhere else in the corpus, so a passage is cut alike wherever it stands, also
+between lines of its own. The chunks left between the cuts have two lines or more and repeat;
+their lines are compared byte by byte, and all but the first occurrence are removed. A single
+line counts as a passage if it is long. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,68 +15,69 @@ from pyspark.sql import functions as F
 from textgraph.llm.bloom import add_possible
 from textgraph.llm.common import materialize
 
-CUT_EVERY = 2  # of so many lines, one may end a chunk
+LONG_LINE = 50  # a line of more words is a passage by itself
 
 
-def _chunks(text: Column) -> Column:
-    """Chunks of ``text`` as structs ``first, last`` (line numbers from 0) and ``hash``."""
-    hashes = F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(line))
+def _windows(text: Column) -> Column:
+    """Neighbouring lines of ``text`` as structs ``first, last`` (line numbers from 0), ``before, here``
+    (their hashes) and ``one, two`` (the lines). Blank lines are passed over; a long line also has
+    a window of its own, with ``before`` 0."""
+    lines = F.filter(F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(
+        at.alias("at"), F.xxhash64(line).alias("hash"), line.alias("line"))), lambda x: x["line"].rlike(r"\S"))
 
-    def cut(hashes: Column) -> Column:
-        # The window is two lines: the earlier hash is shifted and mixed with the later one.
-        window = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("bigint")), F.slice(hashes, 1, F.size(hashes) - 1)),
-                            lambda here, before: F.xxhash64(F.shiftleft(before, 1).bitwiseXOR(here)))
-        may_end = F.transform(window, lambda w: F.pmod(w, F.lit(CUT_EVERY)) == 0)
-        # Never after two lines running, nor one line from either end of the text: a chunk
-        # has two lines at least, so a repeated text goes whole and leaves no single lines.
-        last = F.size(hashes) - 1
-        ends = F.flatten(F.transform(F.array(may_end), lambda may: F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
-            (i > 0) & (i < last - 1) & F.get(may, i) & ~F.get(may, i - 1)))))
-        starts = F.concat(F.array(F.lit(0)), F.transform(F.slice(ends, 1, F.size(ends) - 1), lambda e: e + 1))
-        return F.zip_with(starts, ends, lambda a, b: F.struct(
-            a.alias("first"), b.alias("last"), F.xxhash64(F.slice(hashes, a + 1, b - a + 1)).alias("hash")))
+    def window(a: Column, b: Column, before: Column) -> Column:
+        return F.struct(a["at"].alias("first"), b["at"].alias("last"), before.alias("before"), b["hash"].alias("here"),
+                        a["line"].alias("one"), b["line"].alias("two"))
 
-    # A one-element array evaluates the hashes once for all their uses.
-    return F.flatten(F.transform(F.array(hashes), cut))
+    def both(found: Column) -> Column:
+        pairs = F.zip_with(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))), F.slice(found, 2, F.size(found)),
+                           lambda a, b: window(a, b, a["hash"]))
+        long = F.filter(found, lambda x: (F.length(x["line"]) > 2 * LONG_LINE) & (F.size(F.split(x["line"], r"\s+")) > LONG_LINE))
+        return F.concat(pairs, F.transform(long, lambda x: window(x, x, F.lit(0).cast("bigint"))))
+
+    # A one-element array evaluates the lines once for all their uses.
+    return F.flatten(F.transform(F.array(lines), both))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last`` of every multi-line chunk that repeats an earlier one.
+    """``doc_id, first, last`` of all neighbouring lines that repeat earlier ones; they may overlap.
 
-    The earliest occurrence, by ``doc_id`` and then line, is not listed. Chunks of blank
-    lines only don't count. Null texts have no chunks.
+    The earliest occurrence, by ``doc_id`` and then line, is not listed, so every line stays
+    somewhere. Null texts have no lines. Lines whose hash stands for two different texts
+    are not listed.
     """
-    lines = F.col("text")
-    chunk = materialize(
-        docs.where("text is not null").select("doc_id", F.explode(_chunks(lines)).alias("c"))
-        .select("doc_id", "c.*").where("last > first"), "line-chunks")
-    often = chunk.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select(F.col("hash").alias("known"))
-    often = materialize(often, "line-repeats")
-    possible = add_possible(
-        docs.where("text is not null").select("doc_id", "text", F.explode(_chunks(lines)).alias("c"))
-        .select("doc_id", "text", "c.*").where("last > first"), "hash", often, "known", "_possible").where("_possible")
-    passages = materialize(possible.select(
-        "doc_id", "first", "last", "hash",
-        F.array_join(F.slice(F.split("text", "\n", -1), F.col("first") + 1, F.col("last") - F.col("first") + 1), "\n").alias("passage"))
-        .where(F.col("passage").rlike(r"\S")), "line-passages")
+    rolling = F.xxhash64("before", "here").alias("window")
+    exploded = docs.where("text is not null").select("doc_id", F.explode(_windows(F.col("text"))).alias("w"))
+    windows = materialize(exploded.select("doc_id", "w.first", "w.last", "w.before", "w.here"), "line-windows")
+    often = materialize(windows.groupBy(rolling).agg(F.count("*").alias("n")).where("n > 1").select("window"), "line-repeats")
+    chunks = materialize(add_possible(windows.withColumn("window", F.xxhash64("before", "here")), "window", often, "window", "_possible")
+                         .where("_possible").drop("_possible", "window"), "line-chunks")
     # Written out, so that the join deals both sides anew and can split a very common passage.
-    earliest = materialize(passages.groupBy("hash", "passage").agg(
+    earliest = materialize(chunks.groupBy("before", "here").agg(
         F.min(F.struct("doc_id", "first")).alias("keep"), F.count("*").alias("n")).where("n > 1"), "line-earliest")
-    return (passages.join(earliest, ["hash", "passage"])
-            .where(F.struct("doc_id", "first") != F.col("keep")).select("doc_id", "first", "last"))
+    # The byte comparison: every hash in a chunk must stand for one line only.
+    texts = add_possible(exploded.select("w.*").withColumn("window", rolling), "window", often, "window", "_possible").where("_possible")
+    lines = texts.select(F.explode(F.array("one", "two")).alias("line")).groupBy(F.xxhash64("line").alias("hash"))
+    unequal = materialize(lines.agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("hash"), "line-unequal")
+    return (chunks.join(earliest, ["before", "here"]).where(F.struct("doc_id", "first") != F.col("keep"))
+            .join(unequal, F.col("before") == F.col("hash"), "left_anti")
+            .join(unequal, F.col("here") == F.col("hash"), "left_anti").select("doc_id", "first", "last"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_lines`` added.
 
-    Every row stays, also one that loses all its text (then empty). Null texts stay null.
+    Blank lines inside a passage go with it. Every row stays, also one that loses all its
+    text (then empty). Null texts stay null, and rows without ``doc_id`` stay as they are. A
+    column ``removed_lines`` of ``docs`` is replaced.
     """
-    numbers = F.flatten(F.collect_list(F.sequence("first", "last"))).alias("_gone")
+    numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_gone")
     gone = repeated_chunks(docs).groupBy("doc_id").agg(numbers)
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i)), "\n")
     joined = docs.join(gone, "doc_id", "left")
     return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns],
+        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c]
+          for c in docs.columns if c != "removed_lines"],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
