@@ -109,3 +109,23 @@ def test_jobs_leave_their_output(spark, small_tables, job, name):
     assert len(made) == 1
     path = os.path.join(root, made[0])
     assert (spark.read.text(path) if name.endswith("lines") else spark.read.parquet(path)).count() == rows > 0
+
+
+def test_folder_of_mixed_article_files(spark, scratch):
+    from textgraph.plans.articles import load_article_files
+    item = lambda text, *parts: {"full_text": {"text": text, "sections": [{"title": "t", "text": p} for p in parts]}}
+    files = {"one.json": json.dumps([item("a", "b"), item("x [1]\n[2]"), item(None)]), "two 2.json": json.dumps([item("ab"), item(" ")], indent=1),
+             "three.json": "\n".join(map(json.dumps, [item("ab"), item("", "x [1]\n[2]"), item("[c]")]))}
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    loaded = load_article_files(spark, folder, os.path.join(scratch, "first")).collect()
+    assert {r.text: r.copies for r in loaded} == {"ab": 3, "x [1]\n[2]": 2, "[c]": 1}
+    assert spark.read.parquet(os.path.join(scratch, "first", "rejects")).count() == 2
+    os.makedirs(os.path.join(scratch, "again"))
+    with open(os.path.join(scratch, "again", "x.json"), "w") as f:
+        f.write(json.dumps(item("a", "", "b")))
+    again = load_article_files(spark, os.path.join(scratch, "again"), os.path.join(scratch, "second")).collect()
+    assert [(r.doc_id, r.copies) for r in again] == [(next(r.doc_id for r in loaded if r.text == "ab"), 1)]

@@ -90,13 +90,41 @@ def test_documents_annotated_later_get_their_graph(spark, small_tables, scratch)
             if f.endswith(".parquet"):
                 os.link(os.path.join(parts[i], f), os.path.join(inbox, f"{i}-{f}"))
         stream = read_file_stream(spark, inbox, FEED_RECORDS)
-        q = start_graph_stream(stream, lambda: arrived, out, ckpt)
+        q = start_graph_stream(stream, lambda docs: arrived, out, ckpt)
         q.awaitTermination()
         assert q.exception() is None
     got = _graph_rows(read_stream_output(spark, out, "graphs"))
     assert got == _graph_rows(load_feed_graphs(spark, small_tables).graphs)
 
 
+def test_annotator_inside_the_stream(spark, small_tables, scratch):
+    """Failed calls are repeated, a document that always fails is set aside, the others get
+    the graphs that the extractor gives in one batch."""
+    from textgraph.operators.annotate import call_annotator, lexicon_annotations
+    from textgraph.operators.extract import lexicon_mentions, lexicon_resolved
+    from textgraph.sources import feed
+    _split_feed(spark, small_tables, os.path.join(scratch, "staged"), 2)
+    out, calls = os.path.join(scratch, "out"), []
+    lexicon, triggers = (read_table(spark, small_tables, name) for name in ("lexicon", "trigger_words"))
+
+    def annotator(docs):
+        calls.append(docs.count())
+        broken = (F.col("doc_id") % 10 == 3) if len(calls) % 2 else F.col("doc_id") % 50 == 3
+        return lexicon_annotations(docs, lexicon, triggers).withColumn("status", F.when(broken, 503).otherwise(F.col("status")))
+
+    stream = read_file_stream(spark, os.path.join(scratch, "staged", "*"), FEED_RECORDS, max_files_per_trigger=1)
+    q = start_graph_stream(stream, lambda docs: call_annotator(docs, annotator, scratch, max_attempts=2), out, os.path.join(scratch, "ckpt"))
+    q.awaitTermination()
+    assert q.exception() is None and len(calls) == 4 and calls[1] < calls[0] / 2
+    documents = feed.feed_documents(feed.classify_records(read_table(spark, small_tables, "feed_records")))
+    graphs = {r.doc_id: [int(n.name) for n in r.nodes] for r in read_stream_output(spark, out, "graphs").collect()}
+    assert set(graphs) == {r.doc_id for r in documents.where("doc_id % 50 <> 3").collect()}
+    found = {}
+    for r in lexicon_mentions(documents, lexicon_resolved(lexicon)).orderBy("start_pos").collect():
+        found.setdefault(r.doc_id, []).append(r.start_pos)
+    assert all(nodes == found.get(doc_id, []) for doc_id, nodes in graphs.items())
+
+
 def test_scans_of_daily_outputs_skip_other_days(spark, small_tables, scratch):
     from textgraph.plans.outputs import scan_outputs
     from textgraph.sinks.writers import write_by_day

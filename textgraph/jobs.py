@@ -9,12 +9,13 @@ they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import (agreement, cluster, corpus_graph as corpus, counts, extract, graph, lookup, sketches,
-                                 timeseries)
+from textgraph.operators import (agreement, cluster, corpus_graph as corpus, counts, extract, graph, lookup, search,
+                                 sketches, timeseries)
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import load_feed_graphs
@@ -105,6 +106,12 @@ def article_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["graphs"])
 
 
+def search_network(spark: SparkSession, base_dir: str, words: Sequence[str] = ("mice", "dose")) -> DataFrame:
+    """One graph from the articles that hold all of ``words``."""
+    return search.search_network(_article_documents(spark, base_dir), read_table(spark, base_dir, "lexicon"),
+                                 read_table(spark, base_dir, "trigger_words"), words)
+
+
 def article_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     built = _article_graphs(spark, base_dir)
     return counts.top_n(counts.entity_totals(built.nodes), counts.entity_order(), TOP_N)
@@ -455,11 +462,30 @@ def _graph_stream_run(spark, base_dir):
     run = new_run_dir(spark, "graph-stream")
     out = os.path.join(run, "out")
     _run(start_graph_stream(read_table_stream(spark, base_dir, "feed_records"),
-                            lambda: read_table(spark, base_dir, "annotator_replies"), out,
+                            lambda docs: read_table(spark, base_dir, "annotator_replies"), out,
                             os.path.join(run, "checkpoint")))
     return out
 
 
+def feed_annotation_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the graph stream with the built-in annotator inside it: there is no reply table.
+
+    Documents whose calls all fail wait, and are sent again with the next micro-batch.
+    Returns the graph documents written.
+    """
+    from textgraph.operators.annotate import call_annotator, lexicon_annotations
+    from textgraph.streaming.graph import read_stream_output, start_graph_stream
+    from textgraph.streaming.sources import read_table_stream
+    run = new_run_dir(spark, "annotation-stream")
+    out = os.path.join(run, "out")
+    lexicon, triggers = read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "trigger_words")
+    _run(start_graph_stream(
+        read_table_stream(spark, base_dir, "feed_records"),
+        lambda docs: call_annotator(docs, lambda left: lexicon_annotations(left, lexicon, triggers), run),
+        out, os.path.join(run, "checkpoint")))
+    return read_stream_output(spark, out, "graphs")
+
+
 def graph_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole graph stream; return the graph documents it wrote."""
     from textgraph.streaming.graph import read_stream_output

@@ -11,7 +11,9 @@ mentions and relations encoded as reply bodies, with no per-row Python.
 
 from __future__ import annotations
 
+import os
 import time
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.operators import extract
+from textgraph.sinks.writers import write_output
 
 REPLY_SCHEMA = ("reply_id long, doc_id long, attempt int, requested_at timestamp, status int, body string")
 
@@ -51,6 +54,26 @@ def annotate(docs: DataFrame, make_annotator: Callable[[], Annotator], max_attem
     return docs.select("doc_id", "text").mapInPandas(run, REPLY_SCHEMA)
 
 
+def call_annotator(docs: DataFrame, annotator: Callable[[DataFrame], DataFrame], out_dir: str,
+                   max_attempts: int = 3) -> DataFrame:
+    """Send ``docs`` to ``annotator`` and return the replies of the calls that succeeded.
+
+    ``annotator`` takes documents and returns their replies: ``lexicon_annotations``, or
+    ``annotate`` with an external client. Documents without a reply of status 200 are sent
+    again, ``max_attempts`` times in all; the others don't wait for them. All replies, also
+    those of failed calls, are written under ``out_dir``.
+    """
+    spark, root = docs.sparkSession, os.path.join(out_dir, f"replies-{uuid.uuid4().hex[:12]}")
+    left = docs
+    for attempt in range(1, max_attempts + 1):
+        path = os.path.join(root, f"call={attempt}")
+        write_output(annotator(left).withColumn("attempt", F.lit(attempt)), path)
+        left = left.join(spark.read.schema(REPLY_SCHEMA).parquet(path).where("status = 200").select("doc_id"), "doc_id", "left_anti")
+        if left.isEmpty():
+            break
+    return spark.read.schema(REPLY_SCHEMA).parquet(root).where("status = 200")
+
+
 def lexicon_annotations(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame) -> DataFrame:
     """Reply rows from the built-in extractor: one status-200 reply per document whose body
     holds ``nodes`` keyed by start offset and ``sentences[].edges``."""

@@ -65,3 +65,15 @@ def run_article_job(articles: DataFrame, lexicon: DataFrame, triggers: DataFrame
     graphs = ArticleGraphs(documents, built.rejects, mentions, edges).graphs
     write_output(graphs, paths["graphs"], fmt)
     return paths
+
+
+def load_article_files(spark: SparkSession, files: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Load a folder of delivered article files into a document table: ``doc_id, text, copies``.
+
+    Ids come from the texts, so a text has the same one in every delivery. Articles without
+    text are written to the quarantine beside the documents.
+    """
+    articles = article_source.read_article_files(spark, files)
+    rejects = article_source.article_rejects(articles).where("reason = 'no_text'")
+    write_output(rejects, os.path.join(out_dir, "rejects"), fmt)
+    return spark.read.format(fmt).load(write_output(article_source.article_texts(articles), os.path.join(out_dir, "documents"), fmt))

@@ -9,6 +9,9 @@ find duplicates; the text itself is shuffled once, already reduced map-side to o
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from textgraph.schemas import ARTICLES
 _BLANK = r"(?U)^\s*$"
 
 
-def read_articles(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+def read_articles(spark: SparkSession, path: str | list[str], fmt: str = "json") -> DataFrame:
     """Read article files with the declared schema.
 
     ``json`` files hold one JSON array of articles each, ``jsonl`` files one article a
@@ -34,6 +37,20 @@ def read_articles(spark: SparkSession, path: str, fmt: str = "json") -> DataFram
     return articles.withColumn("article_id", F.coalesce("article_id", own))
 
 
+def read_article_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of article files, of which some hold a JSON array and others a JSON object a line.
+
+    Only in an array file does a line open with a bracket, so one pass over the lines tells
+    the forms apart; what reaches Spark's driver are the names of the files.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    forms = (lines.groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.max(F.col("value").rlike(r"^\s*\[")).alias("is_array")).collect())
+    files = {fmt: [unquote(f.file) for f in forms if f.is_array == (fmt == "json")] for fmt in ("json", "jsonl")}
+    parts = [read_articles(spark, found, fmt) for fmt, found in files.items() if found]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], ARTICLES)
+
+
 def _text():
     return F.concat_ws("", F.col("full_text.text"), F.col("full_text.sections.text"))
 
@@ -61,6 +78,13 @@ def article_documents(articles: DataFrame) -> DataFrame:
                     F.col("first.text").alias("text")))
 
 
+def article_texts(articles: DataFrame) -> DataFrame:
+    """``doc_id, text, copies``: one row per distinct non-blank text and how many articles hold it."""
+    keyed = _keyed(articles).where(~F.col("blank"))
+    return (keyed.groupBy("digest", "chars").agg(F.min(F.struct("article_id", "text")).alias("first"), F.count("*").alias("copies"))
+            .select(F.col("first.article_id").alias("doc_id"), F.col("first.text").alias("text"), "copies"))
+
+
 def article_rejects(articles: DataFrame) -> DataFrame:
     """Articles that are not the kept row of a document: ``article_id, reason, duplicate_of``.
 

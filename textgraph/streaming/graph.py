@@ -29,14 +29,16 @@ SNAPSHOTS = ("entity_totals", "relation_totals")
 WAITING = "waiting"  # snapshots of the documents that have no usable reply yet
 WAITING_SCHEMA = "doc_id bigint, ts timestamp, text string, partition int, offset bigint"
 
+# Replies come from a table, or from a function that gives them for a batch's documents.
+Replies = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def _snapshot(spark: SparkSession, root: str, before: int, schema: str) -> DataFrame:
     path = latest_snapshot(spark, root, before)
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame | Callable[[], DataFrame],
-                  out_dir: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, replies: Replies, out_dir: str) -> None:
     """Run one micro-batch of first-seen records through the graph operators.
 
     Documents that had no usable reply in earlier batches are tried again with it.
@@ -50,7 +52,7 @@ def process_batch(batch: DataFrame, batch_id: int, replies: DataFrame | Callable
     write_batch(docs, path["documents"], batch_id)
     waiting = os.path.join(out_dir, WAITING)
     docs = docs.unionByName(_snapshot(spark, waiting, batch_id, WAITING_SCHEMA))
-    current = replies() if callable(replies) else replies
+    current = replies(docs) if callable(replies) else replies
     mine = current.join(docs.select("doc_id"), "doc_id", "left_semi")
     g = graphs_of_documents(docs, mine)
     write_batch(g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
@@ -87,13 +89,14 @@ def first_seen_records(records: DataFrame) -> DataFrame:
         .drop("first_key")
 
 
-def start_graph_stream(records: DataFrame, replies: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,
+def start_graph_stream(records: DataFrame, replies: Replies, out_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the graph stream over ``records`` (streaming feed records) with the annotator
     ``replies`` and write all outputs under ``out_dir``.
 
-    ``replies`` is a table, or a function that reads it: then each micro-batch also sees
-    the replies that arrived since the stream began.
+    ``replies`` is a table, or a function of the documents to annotate. A function may read
+    the table anew, so that each micro-batch sees the replies that arrived since the stream
+    began, or call an annotator (``operators.annotate.call_annotator``).
     """
     stream = first_seen_records(records)
     writer = (stream.writeStream.foreachBatch(lambda b, i: process_batch(b, i, replies, out_dir))
