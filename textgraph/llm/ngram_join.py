@@ -301,6 +301,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
 
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicate_groups(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Rows without ``doc_id`` stay.
+    """
+    copies = near_duplicate_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
