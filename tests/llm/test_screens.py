@@ -1,5 +1,6 @@
 """Language, licence, address, personal data and quality screens on small and odd rows."""
 
+import random
 import re
 import zlib
 
@@ -34,6 +35,24 @@ def test_language_of_odd_rows(spark):
     assert one.predict("hello") == ("de", 1.0, False)
 
 
+def test_texts_in_no_or_several_learned_languages(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet").where("n_chars >= 400")
+    model = language.fit_language_model(docs.where("lang <> 'fr'"))
+    rows = {lang: [r.text for r in docs.where(docs.lang == lang).orderBy("doc_id").collect()] for lang in ("de", "en", "fr")}
+    rng = random.Random(3)
+    # Made up for the test: random letters, and texts spliced from two languages.
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=4000)) for _ in range(20)]
+    plain = {lang: [re.sub(r"[\W\d_]+", " ", t) for t in texts] for lang, texts in rows.items()}
+    mixed = [a[:n] + " " + b[:n] for a, b in zip(plain["de"], plain["en"]) for n in [min(len(a), len(b))]]
+    ambiguous = lambda texts: sum(model.predict(t)[2] for t in texts) / len(texts)
+    assert ambiguous(rows["fr"]) >= 0.98 and ambiguous(noise) == 1 and ambiguous(mixed) >= 0.95
+    assert ambiguous(rows["de"]) <= 0.01 and ambiguous(rows["en"]) <= 0.01
+    one = language.fit_language_model(docs.where("lang = 'en'"))
+    assert one.predict(rows["en"][0])[2] is False and one.predict(rows["fr"][0])[2] and one.predict(noise[0])[2]
+    kept = language.keep_identified(docs, model).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in kept}.get("fr", 0) <= 0.02 * len(rows["fr"])
+
+
 def test_codewords_differ():
     for n in (1, 2, 3, 6, 7, 8, 40):
         assert len({tuple(row) for row in language.codewords(n)}) == n

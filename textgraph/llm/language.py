@@ -4,6 +4,10 @@ Each language has a codeword of bits. One binary classifier per bit tells, from
 character trigrams, whether a text's language has that bit set; the language whose
 codeword costs least under the classifiers' loss-weighted answers wins, so single wrong
 bits are corrected. A small distance between the two best codewords flags ambiguity.
+
+That distance grows with a text's length, whatever its language, so it can't tell that a long
+text is in none of the languages or in several. The mean over the trigrams can: it is compared
+with what the language's own texts reach and with what other languages' texts do.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 AMBIGUOUS_BELOW = 0.6
+LEAST_APART = 2.5  # log odds per trigram; languages learned from little text lie closer together
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes other than letters count as one blank; all other bytes belong to letters.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -58,20 +63,40 @@ class LanguageModel:
     codes: np.ndarray    # languages x bits
     weights: np.ndarray  # buckets x bits: log odds that the bit is set
     trust: np.ndarray    # languages x bits: share of each bit in a language's loss
+    fit: np.ndarray      # languages x buckets: averages 1 over texts in the language, 0 over those in the nearest other
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """``(language, score, ambiguous)``; ``und`` with score 0 without text, letters or languages."""
+        """``(language, score, ambiguous)``; ``und`` with score 0 without text, letters or languages.
+
+        ``score`` compares the learned languages with each other. ``ambiguous`` texts have a
+        low one, or less than about 60 % of them is in the language.
+        """
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, True
+        buckets = trigram_buckets(text)
         if len(self.languages) == 1:
-            return self.languages[0], 1.0, False
+            return self.languages[0], 1.0, self._misfit(0, buckets)
         # Each character is part of three trigrams, hence the division.
-        evidence = self.weights[trigram_buckets(text)].sum(axis=0, dtype=np.float64) / 3
+        evidence = self.weights[buckets].sum(axis=0, dtype=np.float64) / 3
         loss = (self.trust * np.logaddexp(0, -self.codes * evidence)).sum(axis=1)
         odds = np.exp(loss.min() - loss)
         best = int(loss.argmin())
         score = float(odds[best] / odds.sum())
-        return self.languages[best], score, score < AMBIGUOUS_BELOW
+        return self.languages[best], score, score < AMBIGUOUS_BELOW or self._misfit(best, buckets)
+
+    def _misfit(self, language: int, buckets: np.ndarray) -> bool:
+        return bool(self.fit[language][buckets].mean(dtype=np.float64) < AMBIGUOUS_BELOW)
+
+
+def _fit(share: np.ndarray) -> np.ndarray:
+    """``LanguageModel.fit`` from each language's trigram shares; a lone language is compared with even shares."""
+    likely = np.log(share)
+    reached = likely @ share.T  # by the texts of each column's language
+    own = reached.diagonal().copy()
+    np.fill_diagonal(reached, -np.inf)
+    nearest = reached.max(axis=1) if len(share) > 1 else likely.mean(axis=1)
+    apart = np.maximum(own - nearest, LEAST_APART)
+    return (1 + (likely - own[:, None]) / apart[:, None]).astype(np.float32)
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -98,7 +123,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
             .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).orderBy("lang").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.zeros((0, BUCKETS)))
     languages = [r["lang"] for r in rows]
     share = np.full((len(rows), BUCKETS), 0.5)
     for k, row in enumerate(rows):
@@ -112,7 +137,9 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
         weights[:, bit] = np.log(share[on].mean(axis=0)) - np.log(share[off].mean(axis=0))
     # A bit counts for a language by how well its classifier separates that language.
     trust = np.maximum(codes * (share @ weights), 1e-3)
-    return LanguageModel(languages, codes, weights, trust / trust.sum(axis=1, keepdims=True) if len(rows) > 1 else trust)
+    if len(rows) > 1:
+        trust /= trust.sum(axis=1, keepdims=True)
+    return LanguageModel(languages, codes, weights, trust, _fit(share))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,10 +157,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, enough_text: int = 200) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; all columns stay.
+    """The rows of ``docs`` whose text is in some learned language; all columns stay.
 
-    Texts without letters go, and so do those of at least ``enough_text`` characters that
-    fit no learned language better than the others. Shorter ones stay: they lack evidence.
+    Texts without letters go, and so do those of at least ``enough_text`` characters that are
+    ambiguous: in another language, in none, or in several with no main one. Shorter ones
+    stay: they lack evidence.
     """
     at = docs.columns.index("text")
 
