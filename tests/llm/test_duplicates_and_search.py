@@ -49,6 +49,19 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert decontamination.find_benchmark_items(docs, bench.where("false")).count() == 0
 
 
+def test_items_that_repeat_a_phrase_are_found():
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    phrase, filler = letters(18), letters(300)
+    item = phrase + letters(109) + phrase + letters(55)  # both copies are whole pieces of the item
+    edited = list(item)
+    for at in (5, 25, 45, 60, 80, 100, 115):  # an edit in each piece before the second copy
+        edited[at] = "#"
+    finder = decontamination.ItemFinder([(1, item)], 0.05)
+    assert finder.find(filler + "".join(edited) + filler) == [(1, 300, 500, 7)]
+    assert finder.find(item + filler + item) == [(1, 0, 200, 0), (1, 500, 700, 0)]
+
+
 def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(6)
     line = lambda n=12: " ".join(rng.choices(["one", "two", "three", "four", "five", "six", "seven"], k=n))

@@ -79,26 +79,32 @@ class ItemFinder:
         if not text or not self.items:
             return []
         text = plain(text)
-        windows: dict[int, list[list[int]]] = {}
+        begins: dict[int, set[int]] = {}
         for last, (length, places) in self.pieces.iter(text):
             for item, at in places:
-                _, pattern, budget = self.items[item]
-                begin = last + 1 - length - at
-                low, high = max(0, begin - budget), begin + len(pattern) + budget
-                own = windows.setdefault(item, [])
-                if own and low <= own[-1][0] + 2 * budget:  # the same place, seen by another piece
-                    own[-1][1] = max(own[-1][1], high)
-                else:
-                    own.append([low, high])
+                begins.setdefault(item, set()).add(last + 1 - length - at)
         found = []
-        for item, own in windows.items():
+        for item, starts in begins.items():
             item_id, pattern, budget = self.items[item]
-            for low, high in own:
+            # A piece that the item repeats implies several starts, in any order.
+            windows: list[list[int]] = []
+            for begin in sorted(starts):
+                low, high = max(0, begin - budget), begin + len(pattern) + budget
+                if windows and low <= windows[-1][0] + 2 * budget:  # the same place, seen by another piece
+                    windows[-1][1] = high
+                else:
+                    windows.append([low, high])
+            own: list[tuple[int, int, int, int]] = []
+            for low, high in windows:
                 distance, end = edit_search(pattern, text[low:high])
                 if distance <= budget:
                     _, back = edit_search(pattern[::-1], text[low:low + end][::-1], anchored=True)
-                    if not found or found[-1][:2] != (item_id, low + end - back):
-                        found.append((item_id, low + end - back, low + end, distance))
+                    place = item_id, low + end - back, low + end, distance
+                    if not own or own[-1][2] <= place[1]:
+                        own.append(place)
+                    elif distance < own[-1][3]:  # the same place again, seen whole
+                        own[-1] = place
+            found += own
         return found
 
 
