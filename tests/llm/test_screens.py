@@ -2,7 +2,9 @@
 
 import random
 import re
+import textwrap
 import zlib
+from pathlib import Path
 
 from textgraph.llm import language, licenses, pii, quality, url_filter
 from textgraph.llm.license_texts import MIT
@@ -66,6 +68,22 @@ def test_licenses_survive_respelling(spark):
     assert out == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["CC-BY-4.0", "MIT"])}
 
 
+def test_long_licenses_are_known_whole(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
+             "MPL-1.1", "MPL-2.0"]
+    folder = Path(licenses.__file__).parent / "license_files"
+    texts = {n: (folder / f"{n}.txt").read_text() for n in names}
+    assert "Grant of Copyright License" in texts["Apache-2.0"] and "GNU LESSER GENERAL PUBLIC LICENSE" in texts["LGPL-3.0-only"]
+    # Each as it is, with its paragraphs wrapped anew, and with a sentence less.
+    wrapped = lambda t: "\n\n".join(p if re.search(r"(?m)^\W*Copyright (\(|\[)", p) else textwrap.fill(p, 60) for p in t.split("\n\n"))
+    rows = [(i, t, n, None) for i, (n, t) in enumerate(texts.items())]
+    rows += [(100 + i, wrapped(t), n, None) for i, (n, t) in enumerate(texts.items())]
+    rows += [(200 + i, t[:3000] + t[3100:], None, None) for i, t in enumerate(texts.values())]
+    rows.append((300, texts["Apache-2.0"].split("APPENDIX")[0].replace("http:", "https:"), "Apache-2.0", None))
+    out = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, DOCS), licenses.license_digests(spark)).collect()}
+    assert out == {r[0]: r[2] for r in rows}
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://A.Example.ORG/es/1", "http://example.org/en/12?x", "https://sub.x.org/", "http://x.org", "http://b.com/de/",
             "http://www.bad.net/page/?utm_source=q#top", "https://bad.net/page", "http://bad.net/page?id=1", None, "no address", "http://", "http://good.net/"]

@@ -1,5 +1,7 @@
 """Public licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 WARRANTY_MIT = '''THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
 AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
@@ -53,6 +55,19 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
 THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.'''
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_files``, also without the advice on use that may follow the terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, t) for t in ([text, terms + end, terms] if end else [text])]
+    return found
+
+
 # Whole licence texts, with and without their usual title.
 TEXTS = [
     ("MIT", MIT),
@@ -61,6 +76,7 @@ TEXTS = [
     ("ISC", GRANT_0BSD + ", provided that the above copyright notice and this permission notice appear in all copies.\n\n" + WARRANTY_ISC),
     ("BSD-2-Clause", BSD_CONDITIONS + WARRANTY_BSD),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + WARRANTY_BSD),
+    *_long_texts(),
 ]
 
 # Notices that name a licence in one line.
@@ -80,4 +96,5 @@ SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
     ("copyright owner", "copyright holder"), ("non commercial", "noncommercial"), ("organisation", "organization"),
     ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("per cent", "percent"), ("whilst", "while"),
+    ("https", "http"),
 ]

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from textgraph.llm.license_texts import NOTICES, SPELLINGS, TEXTS
 
-COPYRIGHT_LINE = r"^ ?(copyright|c [0-9]{4}|all rights reserved)( |$)"
+# What follows "copyright" where a line of a licence's own sentences happens to begin with it.
+IN_SENTENCES = ("also|and|are|disclaimer|doctrines|holders?|if|interest|laws?|license|licence|like|line|notices?|on|owners?|ownership|"
+                "patent|permission|statement|the (software|library)|those|treaty")
+COPYRIGHT_LINE = rf"^ ?(copyright(?! ({IN_SENTENCES})( |$))|c [0-9]{{4}}|all rights reserved)( |$)"
 
 
 def _plain(text: Column) -> Column:
