@@ -55,6 +55,17 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert len(out) == len(rows)
 
 
+def test_repeated_rows_count_once(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), "x"), (2, " ".join(words[:-3]), "x"), (3, "alone", "x"), (None, "no id", "x")]
+    docs = spark.createDataFrame(rows + rows, DOCS).repartition(3)
+    out = ngram_join.near_duplicate_groups(docs).where("doc_id is not null").collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in out) == [(1, 1, 1)] * 2 + [(2, 1, 1)] * 2 + [(3, 3, 0)] * 2
+    kept = ngram_join.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 3]
+
+
 def test_tree_walk_counts_every_link():
     rng = np.random.default_rng(5)
     base = rng.permutation(200).astype(np.uint64)

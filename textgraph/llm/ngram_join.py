@@ -276,16 +276,27 @@ def _links(ordered: DataFrame, percent: int) -> DataFrame:
     return placed.groupBy("task", "i", "j").applyInArrow(run, "rep bigint, root bigint, links bigint")
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with rows of equal ``doc_id`` and ``text`` only once; rows without ``doc_id`` stay."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = materialize(ids.where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links; ``n_links`` counts the
     different sets that the document's own set links with (copies of it don't count). Null
-    texts and texts without words have no n-grams and link with nothing.
+    texts and texts without words have no n-grams and link with nothing. A row repeated with
+    the same ``doc_id`` and text gets the same result each time, as if it stood there once.
     """
     summary = materialize(_summaries(docs, words), "ngram-summaries")
     reps = materialize(_linkable(summary, percent), "ngram-linkable")
-    possible = add_possible(docs.select("doc_id", "text"), "doc_id", reps, "rep", "_possible").where("_possible")
+    possible = add_possible(_without_repeats(docs.select("doc_id", "text")), "doc_id", reps, "rep", "_possible").where("_possible")
     sets = materialize(_sets(possible.join(reps, F.col("doc_id") == F.col("rep"), "left_semi"), words), "ngram-sets")
     links = materialize(_links(materialize(_ordered(sets, percent), "ngram-ordered"), percent), "ngram-links")
     groups = connected_components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
@@ -303,7 +314,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Rows without ``doc_id`` stay.
+    Rows without ``doc_id`` stay; of rows repeated with the same ``doc_id`` and text, one does.
     """
+    docs = _without_repeats(docs)
     copies = near_duplicate_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
