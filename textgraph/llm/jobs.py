@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.llm import (decontamination, language, licenses, line_dedup, neighbours, ngram_join, packing, pii,
-                           quality)
+from textgraph.llm import (centroids, decontamination, fill_in_middle, language, licenses, line_dedup, neighbours,
+                           ngram_join, packing, pii, quality, simhash)
 from textgraph.llm.common import materialize
 from textgraph.sources.tables import read_table
 
@@ -65,3 +65,21 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = read_table(spark, base_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings; each centroid is given by a digest of its components."""
+    found = centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def middle_last_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents cut for training to fill gaps, as digests of the new and the restored text."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.similar_documents(read_table(spark, base_dir, "documents"))
