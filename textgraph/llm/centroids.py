@@ -21,7 +21,7 @@ from textgraph.llm.common import materialize
 SCALE = 256
 PIVOT_PAIRS = 8
 ROUNDING = 2.0 ** -46  # far above the relative error of the few operations in a bound
-ROWS = 4096            # vectors compared at a time
+ROWS = 1024            # vectors compared at a time
 
 
 def integer_vectors(vectors: DataFrame, dimensions: int, scale: int = SCALE) -> DataFrame:
