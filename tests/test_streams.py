@@ -1,7 +1,12 @@
 """Streams equal the batch result whatever the micro-batch split, across a restart."""
 
+import contextlib
+import datetime as dt
+import json
 import os
+import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from textgraph.plans.feed_graphs import load_feed_graphs
@@ -134,3 +139,84 @@ def test_scans_of_daily_outputs_skip_other_days(spark, small_tables, scratch):
     want = nodes.where("ts >= timestamp'2025-03-08T00:00:00Z' and ts < timestamp'2025-03-15T00:00:00Z'")
     assert found.count() == want.count() > 0 and "day" not in found.columns
     assert 0 < len(found.inputFiles()) and "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().toString()
+
+
+# Made-up records: each document is published twice, and the earlier record, in partition 0,
+# says something else than the later one.
+REVISIONS = [(partition, offset, minute, doc_id, text) for doc_id, first, second in (
+    (1, "alphol treats betosis", "gammin treats betosis"), (2, "gammin", "gammin and gammin"), (3, "nothing", "alphol"))
+    for partition, offset, minute, text in ((1, doc_id, 10, first), (0, 50 + doc_id, 30, second))]
+
+
+def _revision_run(spark, scratch, files, annotator):
+    """The stream's graphs and entity totals when ``files`` (lists of records) arrive one after the other."""
+    from textgraph.operators.annotate import call_annotator
+    inbox = os.path.join(scratch, "in")
+    for i, records in enumerate(files):
+        rows = [(offset, partition, dt.datetime(2025, 3, 1, 0, minute, tzinfo=dt.timezone.utc), str(doc_id).encode(),
+                 json.dumps({"text": text}).encode(), "topic", 0) for partition, offset, minute, doc_id, text in records]
+        spark.createDataFrame(rows, FEED_RECORDS.simpleString()[7:-1].replace(":", " ")).coalesce(1).write.parquet(os.path.join(inbox, str(i)))
+        stream = read_file_stream(spark, os.path.join(inbox, "*"), FEED_RECORDS)
+        q = start_graph_stream(stream, lambda docs: call_annotator(docs, annotator, scratch), os.path.join(scratch, "out"),
+                               os.path.join(scratch, "ckpt"))
+        q.awaitTermination()
+        assert q.exception() is None
+    out = os.path.join(scratch, "out")
+    graphs = {r.doc_id: (r.ts.minute, [n.text for n in r.nodes], [link.value for link in r.links]) for r in read_stream_output(spark, out, "graphs").collect()}
+    totals = {r.text: r["count"] for r in read_stream_output(spark, out, "entity_totals").collect()}
+    relations = {r.text: r["count"] for r in read_stream_output(spark, out, "relation_totals").collect()}
+    leaders = read_stream_output(spark, out, "entity_leaders").count()
+    texts = {r.doc_id: r.text for r in read_stream_output(spark, out, "documents").collect()}
+    return graphs, totals, relations, leaders, texts
+
+
+def test_an_earlier_record_that_arrives_later_replaces_the_graph(spark, scratch):
+    from textgraph.operators.annotate import lexicon_annotations
+    lexicon = spark.createDataFrame([("alphol", 1, 0.5, ["drug"]), ("betosis", 2, 0.5, ["disease"]), ("gammin", 3, 0.5, ["drug"])],
+                                    "surface string, wid bigint, rho double, categories array<string>")
+    triggers = spark.createDataFrame([("treats", "treats")], "surface string, label string")
+    later, earlier = [r for r in REVISIONS if r[0] == 1], [r for r in REVISIONS if r[0] == 0]
+    want = ({1: (30, ["gammin", "betosis"], ["treats"]), 2: (30, ["gammin", "gammin"], []), 3: (30, ["alphol"], [])},
+            {"gammin": 3, "betosis": 1, "alphol": 1}, {"treats": 1}, 3, {1: "gammin treats betosis", 2: "gammin and gammin", 3: "alphol"})
+    for i, files in enumerate(([REVISIONS], [earlier, later], [later, earlier])):
+        assert _revision_run(spark, os.path.join(scratch, str(i)), files, lambda docs: lexicon_annotations(docs, lexicon, triggers)) == want
+
+
+def test_waiting_documents_are_tried_again_without_new_records(spark, small_tables, scratch):
+    replies, calls = read_table(spark, small_tables, "annotator_replies"), []
+
+    def arrived(docs):
+        calls.append(1)
+        return replies if len(calls) > 2 else replies.where("false")
+
+    _split_feed(spark, small_tables, os.path.join(scratch, "in"), 1)
+    out = os.path.join(scratch, "out")
+    q = start_graph_stream(read_file_stream(spark, os.path.join(scratch, "in", "*"), FEED_RECORDS), arrived, out,
+                           os.path.join(scratch, "ckpt"), available_now=False, processing_time="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and q.exception() is None and read_stream_output(spark, out, "graphs").isEmpty():
+        time.sleep(1)
+    q.stop()
+    assert _graph_rows(read_stream_output(spark, out, "graphs")) == _graph_rows(load_feed_graphs(spark, small_tables).graphs)
+
+
+def test_a_batch_stopped_halfway_is_not_read(spark, small_tables, scratch, monkeypatch):
+    from textgraph.streaming import graph
+    _split_feed(spark, small_tables, os.path.join(scratch, "in"), 1)
+    out = os.path.join(scratch, "out")
+
+    def run():
+        q = start_graph_stream(read_file_stream(spark, os.path.join(scratch, "in", "*"), FEED_RECORDS),
+                               read_table(spark, small_tables, "annotator_replies"), out, os.path.join(scratch, "ckpt"))
+        with contextlib.suppress(StreamingQueryException):
+            q.awaitTermination()
+        return q.exception()
+
+    with monkeypatch.context() as broken:
+        broken.setattr(graph.cluster, "dominant_cluster", None)
+        assert run() is not None
+    assert os.path.exists(os.path.join(out, "graphs")) and os.path.exists(os.path.join(out, "entity_totals"))
+    for name in ("graphs", "nodes", "entity_leaders", "entity_totals"):
+        assert read_stream_output(spark, out, name).isEmpty()
+    assert run() is None
+    assert _graph_rows(read_stream_output(spark, out, "graphs")) == _graph_rows(load_feed_graphs(spark, small_tables).graphs)

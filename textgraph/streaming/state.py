@@ -1,38 +1,49 @@
-"""Keyed streaming state: emit each key once, from its first micro-batch.
+"""Keyed streaming state: the earliest record of each key, revised when an earlier one arrives.
 
-Within a micro-batch the row with the smallest ordering columns wins; later batches
-find the key in the state store and emit nothing. The state is checkpointed with the
+State holds only the position of the record chosen so far. It is checkpointed with the
 query, so a restart or a replayed batch emits nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, StructType
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+# The state store that holds state for ``transformWithState``.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Rows of ``stream`` whose ``key`` was never seen before, one per key."""
-    columns = stream.columns
-    order = list(order)
+class EarliestRecord(StatefulProcessor):
+    """Emits a record when it comes before all records of its key seen until now.
 
-    def keep_first(_key, batches, state):
-        if state.exists:
-            return
-        # One frame at a time: a key with very many rows never gathers in memory.
-        first = None
-        for frame in batches:
-            rows = frame if first is None else pd.concat([first, frame], ignore_index=True)
-            first = rows.sort_values(order, kind="mergesort").head(1)
-        state.update((True,))
-        yield first[columns]
+    ``revised`` tells that the key was emitted before, from a later record.
+    """
 
-    schema = stream.schema
-    return stream.groupBy(key).applyInPandasWithState(
-        keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.earliest = handle.getValueState("earliest", "partition int, offset bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        first = min(rows, key=lambda r: (r["partition"], r["offset"]))  # one row at a time, however many there are
+        known = self.earliest.get()
+        if known is None or (first["partition"], first["offset"]) < tuple(known):
+            self.earliest.update((first["partition"], first["offset"]))
+            yield Row(**first.asDict(), revised=known is not None)
+
+    def close(self) -> None:
+        pass
+
+
+def earliest_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """The record with the smallest ``(partition, offset)`` of each ``key``, and ``revised``.
+
+    A later micro-batch emits the key again when it holds an earlier record, so the last
+    emission of every key is the same whatever the order of arrival. With a timed trigger,
+    micro-batches also run when nothing new arrived.
+    """
+    schema = StructType([*stream.schema.fields]).add("revised", BooleanType())
+    return stream.groupBy(key).transformWithState(EarliestRecord(), schema, "Append", "ProcessingTime")
 
 
 def _ship_by_value() -> None:
