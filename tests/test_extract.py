@@ -1,6 +1,7 @@
 """Segmentation laws and mention resolution on texts built here."""
 
-from pyspark.sql import functions as F
+import random
+import re
 
 from textgraph.operators import extract
 
@@ -51,3 +52,50 @@ def test_relations_use_first_trigger_between(spark):
     edges = extract.lexicon_relations(docs, mentions, triggers).orderBy("sentence_id", "edge_idx").collect()
     assert [(e.sentence_id, e.edge_idx, e.text, e.src_pos, e.dst_pos) for e in edges] == [
         (0, 0, "lx", 0, 4), (0, 1, "ly", 4, 8), (1, 0, "ly", 11, 15)]
+
+
+def _brute_mentions(docs, surfaces):
+    """Compare every run of words with every surface."""
+    found = []
+    for doc_id, text in docs:
+        pieces = [(m.start(), m.end()) for m in re.finditer(r"[^\W_]+", text or "")]
+        runs = [(a, b) for i, (a, _) in enumerate(pieces) for j, (_, b) in enumerate(pieces[i:], i)
+                if all(text[x[1]:y[0]] == " " for x, y in zip(pieces[i:j], pieces[i + 1:j + 1])) and text[a:b].lower() in surfaces]
+        found += [(doc_id, a, text[a:b]) for a, b in runs
+                  if not any(c < b and a < d and (d - c > b - a or d - c == b - a and c < a) for c, d in runs)]
+    return sorted(found)
+
+
+def test_runs_of_words_equal_brute_force(spark):
+    rng = random.Random(6)
+    words = ["aa", "b", "Ccc", "d", "İx", "ΑΣ"]
+    long_surface = " ".join(rng.choice(words) for _ in range(200)).lower()
+    surfaces = {" ".join(rng.choice(words).lower() for _ in range(rng.choice([1, 2, 2, 3, 5]))) for _ in range(25)} | {long_surface, "b-d", "no match", " aa"}
+    docs = [(i, "".join(rng.choice(words) + rng.choice([" ", " ", " ", "  ", ". ", "-", "\n"]) for _ in range(rng.choice([0, 3, 80])))) for i in range(60)]
+    docs += [(60, "x " + long_surface.upper() + " y"), (61, None), (62, " . "), (63, "b")]
+    lexicon = spark.createDataFrame([(s, i, 0.5, ["a"]) for i, s in enumerate(sorted(surfaces))], "surface string, wid long, rho double, categories array<string>")
+    resolved = extract.lexicon_resolved(lexicon)
+    got = extract.lexicon_mentions(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), resolved)
+    assert sorted((r.doc_id, r.start_pos, r.text) for r in got.collect()) == _brute_mentions(docs, surfaces)
+
+
+def test_plans_do_not_grow_with_the_longest_term_or_shuffle_texts(spark):
+    docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
+
+    def plan(surface):
+        lexicon = spark.createDataFrame([(surface, 1, 0.5, ["a"])], "surface string, wid long, rho double, categories array<string>")
+        found = extract.find_terms(docs, extract.lexicon_resolved(lexicon).select("surface", "wid"))
+        return found._jdf.queryExecution().executedPlan().toString()
+
+    short, long = plan("one"), plan(" ".join(["word"] * 300))
+    assert len(long) < 1.1 * len(short)
+    below_join = short[short.index("ArrowEvalPython"):]
+    assert "Exchange" not in below_join[:below_join.index("BroadcastExchange")]
+
+
+def test_a_trigger_is_a_single_word(spark):
+    docs = spark.createDataFrame([(1, "a leads to b")], "doc_id long, text string")
+    lexicon = spark.createDataFrame([("a", 1, 0.5, []), ("b", 2, 0.5, [])], "surface string, wid long, rho double, categories array<string>")
+    for surface, edges in (("leads to", 0), ("Leads", 1)):
+        triggers = spark.createDataFrame([(surface, "x")], "surface string, label string")
+        assert extract.extract_graphs(docs, lexicon, triggers)[1].count() == edges

@@ -77,9 +77,7 @@ def call_annotator(docs: DataFrame, annotator: Callable[[DataFrame], DataFrame],
 def lexicon_annotations(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame) -> DataFrame:
     """Reply rows from the built-in extractor: one status-200 reply per document whose body
     holds ``nodes`` keyed by start offset and ``sentences[].edges``."""
-    resolved = extract.lexicon_resolved(lexicon)
-    mentions = extract.lexicon_mentions(docs, resolved, keep_sentence=True)
-    relations = extract.lexicon_relations(docs, mentions, triggers)
+    mentions, relations = extract.extract_graphs(docs, lexicon, triggers)
     node_map = mentions.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct(
         F.col("node_id").cast("string"),
         F.struct("text", "start_pos", "end_pos", "wid", "rho", "categories")))).alias("nodes"))

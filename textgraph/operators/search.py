@@ -25,8 +25,7 @@ def search_network(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame, wor
     these documents. Only documents found are searched for entities.
     """
     found = find_documents(docs, words)
-    mentions = extract.lexicon_mentions(found, extract.lexicon_resolved(lexicon), keep_sentence=True)
-    relations = extract.lexicon_relations(found, mentions, triggers)
+    mentions, relations = extract.extract_graphs(found, lexicon, triggers)
     names = (mentions.groupBy("wid", "text").agg((-F.count("*")).alias("n"))
              .groupBy("wid").agg(F.min(F.struct("n", "text"))["text"].alias("name")))
     at = mentions.select("doc_id", "start_pos", "wid")

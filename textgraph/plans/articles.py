@@ -36,9 +36,7 @@ class ArticleGraphs:
 def build_article_graphs(articles: DataFrame, lexicon: DataFrame, triggers: DataFrame) -> ArticleGraphs:
     documents = article_source.article_documents(articles)
     rejects = article_source.article_rejects(articles)
-    resolved = extract.lexicon_resolved(lexicon)
-    mentions = extract.lexicon_mentions(documents, resolved, keep_sentence=True)
-    relations = extract.lexicon_relations(documents, mentions, triggers)
+    mentions, relations = extract.extract_graphs(documents, lexicon, triggers)
     return ArticleGraphs(documents, rejects, mentions, relations)
 
 
@@ -55,11 +53,9 @@ def run_article_job(articles: DataFrame, lexicon: DataFrame, triggers: DataFrame
     write_output(built.documents, paths["documents"], fmt)
     write_output(built.rejects, paths["rejects"], fmt)
     documents = spark.read.format(fmt).load(paths["documents"])
-    resolved = extract.lexicon_resolved(lexicon)
-    mentions = extract.lexicon_mentions(documents, resolved, keep_sentence=True)
+    mentions, relations = extract.extract_graphs(documents, lexicon, triggers)
     write_output(mentions, paths["nodes"], fmt)
     mentions = spark.read.format(fmt).load(paths["nodes"])
-    relations = extract.lexicon_relations(documents, mentions, triggers)
     write_output(relations, paths["edges"], fmt)
     edges = spark.read.format(fmt).load(paths["edges"])
     graphs = ArticleGraphs(documents, built.rejects, mentions, edges).graphs
