@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textgraph import jobs
-from textgraph.functions.scan import hour_block, running_aggregate
+from textgraph.functions.scan import range_block, running_aggregate
 from textgraph.plans.exports import graph_json
 from textgraph.session import checkpoint_root
 from textgraph.sinks.writers import snapshot_versions
@@ -53,7 +53,7 @@ def test_totals_do_not_depend_on_the_order_of_replies(spark, scratch):
 def test_null_labels_keep_their_running_count(spark):
     rows = spark.createDataFrame([(None, h, 1) for h in range(4)] + [("a", h, 1) for h in range(0, 4, 2)], "label string, h int, n long")
     rows = rows.withColumn("ts", F.timestamp_seconds(F.col("h") * 3600))
-    out = running_aggregate(rows, "n", "sum", ["ts"], hour_block("ts"), ["label"])
+    out = running_aggregate(rows, "n", "sum", ["ts"], range_block(rows, F.unix_micros("ts"), blocks=3), ["label"])
     assert sorted((r.h, r.running) for r in out.where("label is null").collect()) == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
 

@@ -18,7 +18,7 @@ from textgraph.operators import (agreement, cluster, corpus_graph as corpus, cou
                                  sketches, timeseries)
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
-from textgraph.plans.feed_graphs import load_feed_graphs
+from textgraph.plans.feed_graphs import FeedGraphs, load_feed_graphs, write_feed_graphs
 from textgraph.session import checkpoint_root, new_run_dir
 from textgraph.sinks.writers import path_exists, publish_snapshot, snapshot_versions, write_by_day, write_output
 from textgraph.sources import articles as article_source
@@ -231,6 +231,11 @@ def top_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.top_n(relation_totals(spark, base_dir), counts.relation_order(), TOP_N)
 
 
+def _written_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
+    """The feed's graph tables, decoded once: leader series read them several times."""
+    return write_feed_graphs(load_feed_graphs(spark, base_dir), new_run_dir(spark, "feed-graphs"))
+
+
 def _replace_snapshot(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as the next version of snapshot ``name``, at the same place in every run."""
     spark = df.sparkSession
@@ -253,12 +258,12 @@ def relation_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_feed_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir)
     return _written(counts.entity_leaders(g.docs, g.nodes), "entity-leaders")
 
 
 def relation_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_feed_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir)
     return _written(counts.relation_leaders(g.docs, g.edges), "relation-leaders")
 
 
@@ -308,7 +313,7 @@ def dominant_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leader_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_feed_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir)
     return _json_written(exports.leader_json(
         counts.entity_leaders(g.docs, g.nodes), counts.relation_leaders(g.docs, g.edges), _dominant(g)), "leader-documents")
 
@@ -364,8 +369,13 @@ def _lookups(spark, base_dir):
     return read_table(spark, base_dir, "graph_lookups")
 
 
+def graph_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the feed's graphs as a table for lookups by id; return it read back."""
+    return lookup.store_graphs(rebuild_graphs(spark, base_dir), new_run_dir(spark, "graph-store"))
+
+
 def latest_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.latest_graph(load_feed_graphs(spark, base_dir))
+    return lookup.latest_graph(graph_store(spark, base_dir))
 
 
 def list_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,7 +383,7 @@ def list_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graphs_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.graphs_by_id(load_feed_graphs(spark, base_dir), _lookups(spark, base_dir))
+    return lookup.graphs_by_id(graph_store(spark, base_dir), _lookups(spark, base_dir))
 
 
 def graph_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,7 +395,7 @@ def new_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.lookup_replay(load_feed_graphs(spark, base_dir).docs, _lookups(spark, base_dir))
+    return lookup.lookup_replay(_written_graphs(spark, base_dir).docs, _lookups(spark, base_dir))
 
 
 # Dashboard panels --------------------------------------------------------------------------------------
@@ -415,12 +425,12 @@ def avg_edge_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_feed_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir)
     return timeseries.top_term_counts(g.docs, counts.entity_leaders(g.docs, g.nodes))
 
 
 def top_relation_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_feed_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir)
     return timeseries.top_term_counts(g.docs, counts.relation_leaders(g.docs, g.edges))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.functions.scan import hour_block, running_aggregate
+from textgraph.functions.scan import range_block, running_aggregate
 
 ENTITY_KEYS = ("text", "categories")
 RELATION_KEYS = ("text",)
@@ -90,11 +90,11 @@ def _leaders(docs: DataFrame, items: DataFrame, keys: Sequence[str], block: Colu
     """After each document in (ts, doc_id) order, the key with the highest running count.
 
     Counts only grow, so the leader after document D is the best (count, keys) pair
-    reached at or before D. Both running steps are blocked prefix scans (hourly blocks
-    by default): per key over its documents, then over all documents. ``prior`` holds
+    reached at or before D. Both running steps are blocked prefix scans (blocks of equally
+    many documents by default): per key over its documents, then over all documents. ``prior`` holds
     totals from before the first document (one snapshot, such as an earlier micro-batch's).
     """
-    block = block if block is not None else hour_block("ts")
+    block = block if block is not None else range_block(docs, F.unix_micros("ts"), F.col("doc_id"))
     per_doc = (items.groupBy("doc_id", *keys).agg(F.count(F.lit(1)).alias("n"))
                .join(docs.select("doc_id", "ts"), "doc_id"))
     cum = running_aggregate(per_doc, "n", "sum", order_by=["ts", "doc_id"], block=block,

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.functions.scan import hour_block, running_aggregate
+from textgraph.functions.scan import range_block, running_aggregate
 
 BY_ID_ROUTE = "get-doc-by-id"
 LIST_ROUTE = "get-doc-id"
 SEARCH_ROUTE = "search"
+LITERAL_IDS = 5_000
 
 
 def _as_reply(graphs: DataFrame) -> DataFrame:
@@ -17,14 +20,34 @@ def _as_reply(graphs: DataFrame) -> DataFrame:
                          F.col("links").alias("edges"))
 
 
-def latest_graph(tables) -> DataFrame:
+def store_graphs(graphs: DataFrame, path: str, expected_per_file: int = 1_000_000) -> DataFrame:
+    """Write graph documents for lookups by id under ``path``, and read them back.
+
+    Each file is sorted by ``doc_id``, so that the statistics of its row groups and pages
+    cover few ids, and has a Bloom filter that tells which row groups lack an id.
+    """
+    (graphs.sortWithinPartitions("doc_id").write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#doc_id", "true")
+     .option("parquet.bloom.filter.expected.ndv#doc_id", str(expected_per_file))
+     .option("parquet.bloom.filter.adaptive.enabled", "true")
+     .option("parquet.block.size", str(16 << 20))
+     .parquet(path))
+    return graphs.sparkSession.read.schema(graphs.schema).parquet(path)
+
+
+def fetch_graphs(stored: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """The graphs with the given ids; only the parts of the files that may hold them are read."""
+    return _as_reply(stored.where(F.col("doc_id").isin(list(ids))))
+
+
+def latest_graph(stored: DataFrame) -> DataFrame:
     """The newest graph (greatest ts, then doc_id); no row when there is none.
 
-    ``tables`` (here and in ``graphs_by_id``) has the flat ``docs``, ``nodes`` and
-    ``edges``; only the graphs that are returned get nested.
+    ``stored`` (here and in ``graphs_by_id``) is the table that ``store_graphs`` wrote. Only
+    ids and times are looked through; then the one graph is fetched.
     """
-    newest = tables.docs.orderBy(F.col("ts").desc(), F.col("doc_id").desc()).limit(1)
-    return _as_reply(tables.graphs_of(newest))
+    newest = stored.select("ts", "doc_id").orderBy(F.col("ts").desc(), F.col("doc_id").desc()).head(1)
+    return fetch_graphs(stored, [row["doc_id"] for row in newest])
 
 
 def list_graph_ids(graphs: DataFrame, limit: int = 100) -> DataFrame:
@@ -41,9 +64,16 @@ def requested_ids(lookups: DataFrame) -> DataFrame:
             .select("doc_id").distinct())
 
 
-def graphs_by_id(tables, lookups: DataFrame) -> DataFrame:
-    """Every requested id that is a graph; unknown ids give no row."""
-    return _as_reply(tables.graphs_of(tables.docs.join(requested_ids(lookups), "doc_id", "left_semi")))
+def graphs_by_id(stored: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every requested id that is a graph; unknown ids give no row.
+
+    Up to ``LITERAL_IDS`` ids are looked up in the files' indexes, more are joined.
+    """
+    wanted = requested_ids(lookups)
+    few = wanted.limit(LITERAL_IDS + 1).collect()
+    if len(few) <= LITERAL_IDS:
+        return fetch_graphs(stored, [row["doc_id"] for row in few])
+    return _as_reply(stored.join(wanted, "doc_id", "left_semi"))
 
 
 def graph_count(graphs: DataFrame) -> DataFrame:
@@ -71,8 +101,9 @@ def lookup_replay(graphs: DataFrame, lookups: DataFrame, list_cap: int = 100) ->
                                 F.lit(None).cast("struct<ts:timestamp,doc_id:bigint>").alias("latest"))
     timeline = doc_events.unionByName(req_events)
     order = ["t", "kind", "ord"]
-    counted = running_aggregate(timeline, "one", "sum", order, hour_block("t"), out="seen")
-    scanned = running_aggregate(counted, "latest", "max", order, hour_block("t"), out="newest")
+    block = range_block(timeline, F.unix_micros("t"), F.col("kind"), F.col("ord"))
+    counted = running_aggregate(timeline, "one", "sum", order, block, out="seen")
+    scanned = running_aggregate(counted, "latest", "max", order, block, out="newest")
     at_request = scanned.where(F.col("kind") == 1).select(
         F.col("ord").alias("lookup_id"), "seen", F.col("newest.doc_id").alias("newest_id"))
     # Only fetches by id need the join; the other requests have no id and would all meet in one task.

@@ -7,12 +7,14 @@ rows micro-batch by micro-batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.operators.graph import graph_documents
+from textgraph.sinks.writers import write_output
 from textgraph.sources import feed, replies
 from textgraph.sources.tables import read_table
 
@@ -30,11 +32,6 @@ class FeedGraphs:
     def graphs(self) -> DataFrame:
         return graph_documents(self.docs, self.nodes, self.edges)
 
-    def graphs_of(self, docs: DataFrame) -> DataFrame:
-        """The graphs of ``docs`` (``doc_id, ts``) alone: other nodes and edges aren't nested."""
-        ids = docs.select("doc_id")
-        return graph_documents(docs, self.nodes.join(ids, "doc_id", "left_semi"), self.edges.join(ids, "doc_id", "left_semi"))
-
 
 def build_feed_graphs(records: DataFrame, reply_rows: DataFrame) -> FeedGraphs:
     classified = feed.classify_records(records)
@@ -58,3 +55,12 @@ def load_feed_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
     """Build the graph tables from the ``feed_records`` and ``annotator_replies`` tables."""
     return build_feed_graphs(read_table(spark, base_dir, "feed_records"),
                              read_table(spark, base_dir, "annotator_replies"))
+
+
+def write_feed_graphs(g: FeedGraphs, out_dir: str) -> FeedGraphs:
+    """``g`` with its graph documents, nodes and edges written once under ``out_dir``, for jobs
+    that read them several times."""
+    spark = g.docs.sparkSession
+    kept = {name: spark.read.schema(df.schema).parquet(write_output(df, os.path.join(out_dir, name)))
+            for name, df in (("docs", g.docs), ("nodes", g.nodes), ("edges", g.edges))}
+    return replace(g, **kept)
