@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Candidate widths of the automatic interval, in seconds: 1 s, 10 s, 1 min, 10 min,
@@ -97,13 +97,9 @@ def moving_average(means: DataFrame, window: int = MOVING_WINDOW, include_curren
     return present.select("bucket", F.avg("mean").over(frame).alias("moving_avg"))
 
 
-def _mean_panel(docs: DataFrame, items: DataFrame, value, name: str, interval_seconds, moving: bool) -> DataFrame:
-    cols = f"bucket_start timestamp, {name} double" + (", moving_avg double" if moving else "")
-    b = buckets_for(docs, interval_seconds)
-    if b is None:
-        return _empty(docs, cols)
-    means = _bucket_mean(items, b, value)
-    out = b.spine(docs.sparkSession).join(means, "bucket", "left")
+def mean_series(spark: SparkSession, b: Buckets, means: DataFrame, name: str, moving: bool) -> DataFrame:
+    """One row per bucket of ``b`` from ``bucket, mean``, with the moving average if asked."""
+    out = b.spine(spark).join(means, "bucket", "left")
     if moving:
         out = out.join(moving_average(means), "bucket", "left")
         return out.select("bucket_start", F.col("mean").alias(name),
@@ -111,6 +107,13 @@ def _mean_panel(docs: DataFrame, items: DataFrame, value, name: str, interval_se
     return out.select("bucket_start", F.col("mean").alias(name))
 
 
+def _mean_panel(docs: DataFrame, items: DataFrame, value, name: str, interval_seconds, moving: bool) -> DataFrame:
+    b = buckets_for(docs, interval_seconds)
+    if b is None:
+        return _empty(docs, f"bucket_start timestamp, {name} double" + (", moving_avg double" if moving else ""))
+    return mean_series(docs.sparkSession, b, _bucket_mean(items, b, value), name, moving)
+
+
 def _no_nan(col: str):
     return F.when(~F.isnan(F.col(col)), F.col(col))
 
@@ -135,27 +138,31 @@ def avg_edge_source(docs: DataFrame, edges: DataFrame, interval_seconds: int | N
     return _mean_panel(docs, edges, F.col("src_pos"), "mean_src_pos", interval_seconds, False)
 
 
-def top_term_counts(docs: DataFrame, leaders: DataFrame, interval_seconds: int | None = None,
-                    n: int = TOP_TERMS) -> DataFrame:
-    """Rows per bucket for the ``n`` texts with the most leader rows over the whole range,
-    plus ``Other`` (``is_other`` true) for the bucket's remaining rows, null texts included.
+def term_series(spark: SparkSession, b: Buckets, counted: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+    """Rows per bucket for the ``n`` texts with the most rows over the whole range, plus ``Other``
+    (``is_other`` true) for the bucket's remaining rows, null texts included.
 
-    The top-n table has at most ``n`` rows, so broadcasting it is safe at any scale.
+    ``counted`` holds ``bucket, text, records``. The top-n table has at most ``n`` rows, so
+    broadcasting it is safe at any scale.
     """
-    schema = "bucket_start timestamp, term string, is_other boolean, records bigint"
-    b = buckets_for(docs, interval_seconds)
-    if b is None:
-        return _empty(docs, schema)
-    top = (leaders.where(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("rows"))
+    top = (counted.where(F.col("text").isNotNull()).groupBy("text").agg(F.sum("records").alias("rows"))
            .orderBy(F.col("rows").desc(), F.col("text").asc()).limit(n)
            .select(F.col("text").alias("top_text")))
-    tagged = leaders.join(F.broadcast(top), leaders["text"] == top["top_text"], "left")
+    tagged = counted.join(F.broadcast(top), F.col("text") == F.col("top_text"), "left")
     is_other = F.col("top_text").isNull()
-    grouped = tagged.groupBy(b.index().alias("bucket"),
-                             F.when(is_other, F.lit(OTHER_TERM)).otherwise(F.col("text")).alias("term"),
-                             is_other.alias("is_other")).agg(F.count(F.lit(1)).alias("records"))
-    return (grouped.join(b.spine(docs.sparkSession), "bucket")
-            .select("bucket_start", "term", "is_other", "records"))
+    grouped = tagged.groupBy("bucket", F.when(is_other, F.lit(OTHER_TERM)).otherwise(F.col("text")).alias("term"),
+                             is_other.alias("is_other")).agg(F.sum("records").alias("records"))
+    return grouped.join(b.spine(spark), "bucket").select("bucket_start", "term", "is_other", "records")
+
+
+def top_term_counts(docs: DataFrame, leaders: DataFrame, interval_seconds: int | None = None,
+                    n: int = TOP_TERMS) -> DataFrame:
+    """How often the ``n`` commonest texts led in each bucket: see :func:`term_series`."""
+    b = buckets_for(docs, interval_seconds)
+    if b is None:
+        return _empty(docs, "bucket_start timestamp, term string, is_other boolean, records bigint")
+    counted = leaders.groupBy(b.index().alias("bucket"), "text").agg(F.count(F.lit(1)).alias("records"))
+    return term_series(docs.sparkSession, b, counted, n)
 
 
 def last_dominant_cluster(docs: DataFrame, dominant: DataFrame, interval_seconds: int | None = None) -> DataFrame:

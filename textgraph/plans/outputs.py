@@ -12,12 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import cluster, counts, graph, timeseries
+from textgraph.operators import cluster, counts, graph, rollups
 from textgraph.plans.feed_graphs import FeedGraphs
 from textgraph.sinks.writers import write_by_day, write_output
 
 OUTPUTS = ("graphs", "nodes", "edges", "node_arrays", "edge_arrays", "entity_leaders",
-           "relation_leaders", "dominant_clusters", "entity_totals", "relation_totals")
+           "relation_leaders", "dominant_clusters", "entity_totals", "relation_totals", *rollups.ROLLUPS)
 
 
 def output_paths(out_dir: str) -> dict[str, str]:
@@ -50,6 +50,10 @@ def rebuild_outputs(g: FeedGraphs, out_dir: str, fmt: str = "parquet") -> dict[s
                  paths["dominant_clusters"], fmt)
     write_output(counts.entity_totals(nodes), paths["entity_totals"], fmt)
     write_output(counts.relation_totals(edges), paths["relation_totals"], fmt)
+    leaders = [spark.read.format(fmt).load(paths[name]) for name in ("entity_leaders", "relation_leaders")]
+    write_output(rollups.bucket_sums(docs, nodes, edges), paths["bucket_sums"], fmt)
+    write_output(rollups.bucket_terms(*leaders), paths["bucket_terms"], fmt)
+    write_output(rollups.bucket_latest(spark.read.format(fmt).load(paths["dominant_clusters"])), paths["bucket_latest"], fmt)
     return paths
 
 
@@ -72,45 +76,10 @@ def scan_outputs(spark: SparkSession, path: str, start=None, end=None, fmt: str
     return df.drop("day") if daily else df
 
 
-def dashboard_refresh(spark: SparkSession, out_dir: str, start=None, end=None,
+def dashboard_refresh(spark: SparkSession, out_dir: str, start: str | None = None, end: str | None = None,
                       interval_seconds: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """All seven panels over the outputs for ``[start, end)`` in one long table:
-    ``panel, bucket_start, series, value``."""
+    """All seven panels over the outputs for ``[start, end)`` in one long table, from their
+    rollups alone: ``panel, bucket_start, series, value``."""
     paths = output_paths(out_dir)
-    graphs = scan_outputs(spark, paths["graphs"], start, end, fmt)
-    nodes = scan_outputs(spark, paths["nodes"], start, end, fmt)
-    edges = scan_outputs(spark, paths["edges"], start, end, fmt)
-    ent = scan_outputs(spark, paths["entity_leaders"], start, end, fmt)
-    rel = scan_outputs(spark, paths["relation_leaders"], start, end, fmt)
-    dom = scan_outputs(spark, paths["dominant_clusters"], start, end, fmt)
-    docs = graphs.select("doc_id", "ts")
-    interval_seconds = timeseries.buckets_for(docs, interval_seconds)  # one look at the range for all panels
-
-    def long(df, panel, series_cols, term=None):
-        parts = []
-        for col in series_cols:
-            parts.append(df.select(F.lit(panel).alias("panel"), "bucket_start",
-                                   (F.col(term) if term else F.lit(col)).alias("series"),
-                                   F.col(col).cast("double").alias("value")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    panels = [
-        long(timeseries.rho_moving_average(docs, nodes, interval_seconds), "rho_moving_average",
-             ["mean_rho", "moving_avg"]),
-        long(timeseries.wid_moving_average(docs, nodes, interval_seconds), "wid_moving_average",
-             ["mean_wid", "moving_avg"]),
-        long(timeseries.avg_edge_destination(docs, edges, interval_seconds), "avg_edge_destination",
-             ["mean_dst_pos"]),
-        long(timeseries.avg_edge_source(docs, edges, interval_seconds), "avg_edge_source", ["mean_src_pos"]),
-        long(timeseries.top_term_counts(docs, ent, interval_seconds), "top_entity_leaders", ["records"], "term"),
-        long(timeseries.top_term_counts(docs, rel, interval_seconds), "top_relation_leaders", ["records"], "term"),
-        long(timeseries.last_dominant_cluster(docs, dom, interval_seconds), "last_dominant_cluster",
-             ["prediction"]),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
+    return rollups.panels({name: spark.read.schema(schema).format(fmt).load(paths[name]) for name, schema in rollups.ROLLUPS.items()},
+                          start, end, interval_seconds)

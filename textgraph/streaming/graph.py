@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textgraph.operators import cluster, counts, graph
+from textgraph.operators import cluster, counts, graph, rollups
 from textgraph.plans.feed_graphs import graphs_of_documents
 from textgraph.session import settings
 from textgraph.sinks.writers import batch_path, latest_snapshot, publish_snapshot, snapshot_versions, write_batch
@@ -46,6 +46,7 @@ BATCH_OUTPUTS = {
     "entity_leaders": _DOC + "text string, categories array<string>, count bigint",
     "relation_leaders": _DOC + "text string, count bigint",
     "dominant_clusters": _DOC + "prediction int",
+    **rollups.ROLLUPS,
 }
 SNAPSHOTS = {"entity_totals": "text string, categories array<string>, count bigint",
              "relation_totals": "text string, count bigint"}
@@ -112,14 +113,27 @@ def process_batch(batch: DataFrame, batch_id: int, replies: Replies, out_dir: st
     replaced = None if revised.isEmpty() else revised
     prev_e = _corrected(spark, out_dir, "entity_totals", batch_id, replaced)
     prev_r = _corrected(spark, out_dir, "relation_totals", batch_id, replaced)
-    written("entity_leaders", counts.entity_leaders(gdocs, nodes, prior=prev_e))
-    written("relation_leaders", counts.relation_leaders(gdocs, edges, prior=prev_r))
+    entity_leaders = written("entity_leaders", counts.entity_leaders(gdocs, nodes, prior=prev_e))
+    relation_leaders = written("relation_leaders", counts.relation_leaders(gdocs, edges, prior=prev_r))
     publish_snapshot(counts.merge_counts(prev_e, counts.entity_totals(nodes), counts.ENTITY_KEYS),
                      path["entity_totals"], batch_id)
     publish_snapshot(counts.merge_counts(prev_r, counts.relation_totals(edges), counts.RELATION_KEYS,
                                          drop_null_keys=False), path["relation_totals"], batch_id)
     clustered = cluster.cluster_nodes(cluster.clusterable_nodes(nodes))
-    written("dominant_clusters", cluster.dominant_cluster(cluster.cluster_entity_counts(clustered), gdocs))
+    dominant = written("dominant_clusters", cluster.dominant_cluster(cluster.cluster_entity_counts(clustered), gdocs))
+    sums, terms = rollups.bucket_sums(gdocs, nodes, edges), rollups.bucket_terms(entity_leaders, relation_leaders)
+    latest = rollups.bucket_latest(dominant, batch_id)
+    if replaced is not None:
+        before = {name: read_stream_output(spark, out_dir, name, batch_id) for name in (
+            "graphs", "nodes", "edges", "entity_leaders", "relation_leaders", "dominant_clusters")}
+        old = {name: rows.join(replaced, "doc_id", "left_semi") for name, rows in before.items()}
+        sums = sums.union(rollups.withdrawn(rollups.bucket_sums(old["graphs"], old["nodes"], old["edges"])))
+        terms = terms.union(rollups.withdrawn(rollups.bucket_terms(old["entity_leaders"], old["relation_leaders"])))
+        valid = before["dominant_clusters"].join(replaced, "doc_id", "left_anti")
+        latest = latest.union(rollups.renewed_latest(valid, old["dominant_clusters"], batch_id))
+    written("bucket_sums", sums)
+    written("bucket_terms", terms)
+    written("bucket_latest", latest)
     publish_snapshot(revised, path[REPLACED], batch_id)
     batch.unpersist()
 
@@ -168,7 +182,7 @@ def read_stream_output(spark: SparkSession, out_dir: str, name: str, before: int
     rows = spark.read.schema(BATCH_OUTPUTS[name] + ", batch_id bigint").parquet(root).where(F.col("batch_id") <= done[-1])
     if name == "documents":
         return feed.feed_documents(rows.withColumn("reason", F.lit(None)))
-    if name == "rejects":
+    if name == "rejects" or name in rollups.ROLLUPS:
         return rows.drop("batch_id")
     replaced = (spark.read.schema("doc_id bigint, version bigint").parquet(os.path.join(out_dir, REPLACED))
                 .where(F.col("version") <= done[-1]).groupBy("doc_id").agg(F.max("version").alias("since")))
