@@ -166,6 +166,8 @@ def _revision_run(spark, scratch, files, annotator):
     totals = {r.text: r["count"] for r in read_stream_output(spark, out, "entity_totals").collect()}
     relations = {r.text: r["count"] for r in read_stream_output(spark, out, "relation_totals").collect()}
     leaders = read_stream_output(spark, out, "entity_leaders").count()
+    week = read_stream_output(spark, out, "bucket_sums").where("width = 604800").agg(F.sum("documents"), F.sum("nodes"), F.sum("edges")).first()
+    assert tuple(week) == (len(graphs), sum(len(g[1]) for g in graphs.values()), sum(len(g[2]) for g in graphs.values()))
     texts = {r.doc_id: r.text for r in read_stream_output(spark, out, "documents").collect()}
     return graphs, totals, relations, leaders, texts
 
@@ -220,3 +222,18 @@ def test_a_batch_stopped_halfway_is_not_read(spark, small_tables, scratch, monke
         assert read_stream_output(spark, out, name).isEmpty()
     assert run() is None
     assert _graph_rows(read_stream_output(spark, out, "graphs")) == _graph_rows(load_feed_graphs(spark, small_tables).graphs)
+
+
+def test_live_histogram_shows_open_windows(spark, scratch):
+    """Made-up records in three files; the last one is too late for its window."""
+    from textgraph.streaming.histogram import current_histogram, start_histogram
+    minutes = [[0, 3, 12], [4, 95, 96], [97, 1, 179, 178]]
+    want = {0: 3, 10: 1, 90: 3, 170: 2}
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for i, arrived in enumerate(minutes):
+        rows = [(100 * i + m, 0, dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m), str(100 * i + m).encode(), b'{"text": "a"}', "topic", 0) for m in arrived]
+        spark.createDataFrame(rows, FEED_RECORDS.simpleString()[7:-1].replace(":", " ")).coalesce(1).write.parquet(os.path.join(inbox, str(i)))
+        start_histogram(read_file_stream(spark, os.path.join(inbox, "*"), FEED_RECORDS), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    found = {r.window_start.hour * 60 + r.window_start.minute: r.documents for r in current_histogram(spark, out).select(
+        F.to_utc_timestamp("window_start", "UTC").alias("window_start"), "documents").collect()}
+    assert found == want

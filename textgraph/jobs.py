@@ -20,7 +20,7 @@ from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import FeedGraphs, load_feed_graphs, write_feed_graphs
 from textgraph.session import checkpoint_root, new_run_dir
-from textgraph.sinks.writers import path_exists, publish_snapshot, snapshot_versions, write_by_day, write_output
+from textgraph.sinks.writers import publish_snapshot, snapshot_versions, write_by_day, write_output
 from textgraph.sources import articles as article_source
 from textgraph.sources import feed
 from textgraph.sources import replies as reply_source
@@ -532,16 +532,14 @@ def stream_relation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_document_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live ten-minute document counts with a one-hour watermark; return the windows emitted."""
-    from textgraph.streaming.histogram import start_histogram
+    """Live ten-minute document counts with a one-hour watermark; return each window's newest count."""
+    from textgraph.streaming.histogram import current_histogram, start_histogram
     from textgraph.streaming.sources import read_table_stream
     run = new_run_dir(spark, "histogram")
     out = os.path.join(run, "out")
     _run(start_histogram(read_table_stream(spark, base_dir, "feed_records"), out,
                          os.path.join(run, "checkpoint")))
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, documents bigint")
-    return spark.read.parquet(out)
+    return current_histogram(spark, out)
 
 
 def annotate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
