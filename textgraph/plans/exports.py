@@ -22,8 +22,8 @@ def graph_json(graphs: DataFrame) -> DataFrame:
 
 
 def python_list_text(values: Column) -> Column:
-    """A list of strings written as Python prints it: ``['gene', 'protein']`` or ``[]``."""
-    quoted = F.transform(values, lambda v: F.concat(F.lit("'"), v, F.lit("'")))
+    """A list of strings written as Python prints it: ``['gene', 'protein']``, ``[None]`` or ``[]``."""
+    quoted = F.transform(values, lambda v: F.coalesce(F.concat(F.lit("'"), v, F.lit("'")), F.lit("None")))
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 

@@ -106,7 +106,7 @@ def reply_nodes(chosen: DataFrame) -> DataFrame:
     filtered: null fields stay null and a NaN ``rho`` stays NaN.
     """
     exploded = chosen.select("doc_id", F.explode(distinct_node_entries(F.col("parsed.nodes"))).alias("e"))
-    node_id = F.when(F.col("e.key").rlike(r"^-?[0-9]{1,19}$"), F.expr("try_cast(e.key as bigint)"))
+    node_id = F.when(F.col("e.key").rlike(r"^-?[0-9]+\z"), F.expr("try_cast(e.key as bigint)"))
     return exploded.select(
         "doc_id", F.col("e.key").alias("node_key"), node_id.alias("node_id"),
         F.col("e.value.text").alias("text"), F.col("e.value.start_pos").alias("start_pos"),
