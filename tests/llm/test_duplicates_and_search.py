@@ -87,6 +87,7 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(500, 6)).round(2)
     vectors[100:140] = vectors[0]
+    vectors[200:240] = vectors[1] * np.arange(1, 41)[:, None]  # multiples of one vector over all shards
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 6), (902, [float("nan")] * 6), (903, [None] + [1.0] * 5), (904, [1.0, 2.0]), (905, [])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     out = neighbours.nearest_vectors(table, table.where("vec_id % 10 = 0 or vec_id >= 900"), slack=1.0).collect()
@@ -98,6 +99,7 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
         order = [int(i) for i in np.lexsort((np.arange(500), -(units @ units[q]).round(12))) if i != q]
         assert found[q] == order[:5]
     assert set(found) == set(range(0, 500, 10))
+    assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
 def test_default_search_recalls_enough(spark, tables_root):

@@ -3,9 +3,13 @@
 import random
 import re
 import textwrap
+import time
 import zlib
 from pathlib import Path
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from textgraph.llm import language, licenses, pii, quality, url_filter
 from textgraph.llm.license_texts import MIT
 
@@ -114,12 +118,49 @@ def test_span_model_on_new_sentences(spark):
     assert sum(model.spans(text) == spans for text, spans in examples) >= 190
     rows = [(1, "write to ann (at) example (dot) com now", None, None), (2, None, None, None), (3, "", None, None), (4, "plain words, 3 of them.", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
-    out = {r.doc_id: r for r in pii.summarize_personal_data(docs, pii.find_personal_data(docs)).collect()}
+    out = {r.doc_id: r for r in pii.summarize_personal_data(pii.find_personal_data(docs)).collect()}
     assert out[1].spans.startswith("email:") and out[1].n_email == 0
     empty = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"  # the digest of nothing
     assert all(r.base_sha256 == empty for r in out.values()) and out[2].spans == out[3].spans == out[4].spans == ""
 
 
+def test_personal_data_of_repeated_and_nameless_rows(spark):
+    # Invented addresses.
+    rows = [(1, "a@b.example", None, None), (1, "a@b.example", None, None), (1, "1.2.3.4", None, None), (None, "c@d.example", None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    out = sorted((r.doc_id or 0, r.n_email, r.n_ip, r.spans) for r in pii.summarize_personal_data(pii.find_personal_data(docs)).collect())
+    assert out == [(0, 1, 0, "email:0:11"), (1, 0, 1, "ip:0:7"), (1, 1, 0, "email:0:11"), (1, 1, 0, "email:0:11")]
+    assert pii.summarize_personal_data(pii.find_personal_data(docs.limit(0))).collect() == []
+
+
+def test_pattern_spans_equal_the_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(9)
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1_.@@+- (3", k=rng.randint(1, 40)))
+        assert pii.pattern_spans(text) == [(kind, *m.span()) for kind, p in plain.items() for m in re.finditer(p, text) if pii._passes(kind, m.group())]
+
+
+def test_very_long_words_take_linear_time():
+    model = pii.span_model()
+    for text in ("7" * 2 ** 20, "a" * 2 ** 20 + " @ b@c.example", "a@" * 2 ** 19, "1." * 2 ** 19):
+        start = time.process_time()
+        pii.personal_spans(text, model)
+        assert time.process_time() - start < 2
+    assert pii.personal_spans("a" * 2 ** 20 + " b@c.example", model) == [("email", 2 ** 20 + 1, 2 ** 20 + 12, True)]
+
+
+def test_quality_sample_is_right_at_any_size(spark, monkeypatch):
+    """The share of rows sampled follows the corpus size, also when it is far below a millionth."""
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("some words here").alias("text"))
+    taken = []
+    monkeypatch.setattr(quality, "_fit_linear", lambda x, y: taken.append(len(x)) or (np.zeros(x.shape[1]), 0.0))
+    for wanted in (2, 20_000, 10 ** 6):
+        quality.fit_quality_model(docs, wanted)
+    assert len(taken) >= 2 and 19_000 < taken[-2] < 21_000 and taken[-1] == 200_000
+
+
 def test_quality_agrees_with_labels(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/sf0.1/documents.parquet")
     scores = quality.score_quality(docs, quality.fit_quality_model(docs))

@@ -51,8 +51,7 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
-    docs = read_table(spark, base_dir, "documents")
-    return pii.summarize_personal_data(docs, materialize(pii.find_personal_data(docs), "personal-spans"))
+    return pii.summarize_personal_data(materialize(pii.find_personal_data(read_table(spark, base_dir, "documents")), "personal-spans"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

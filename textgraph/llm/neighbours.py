@@ -18,6 +18,8 @@ SHARD_VECTORS = 10_000
 QUERY_BLOCK = 1_000
 LEAF = 64
 SLACK = 1.15
+TIE = 1e-12       # rounding allowed for in squared distances
+DIGITS = 12       # scores equal to so many places are a tie
 
 
 class VantageTree:
@@ -58,27 +60,21 @@ class VantageTree:
         return homes
 
     def search(self, queries: np.ndarray, k: int, slack: float) -> np.ndarray:
-        """Positions of the ``k`` nearest vectors per query (-1 where there are fewer).
+        """Distance of the ``k``-th nearest vector of each query, infinite where there are fewer.
 
         Each query first looks into its own leaf, so that the walk over the whole tree,
         made by all queries together, starts with tight bounds.
         """
         best = np.full((len(queries), k), np.inf)
-        found = np.full((len(queries), k), -1)
 
-        def offer(active: np.ndarray, members: np.ndarray, away: np.ndarray) -> None:
+        def offer(active: np.ndarray, away: np.ndarray) -> None:
             better = away.min(axis=1) < best[active, -1]
-            rows, away = active[better], away[better]
-            distance = np.hstack([best[rows], away])
-            which = np.hstack([found[rows], np.broadcast_to(members, away.shape)])
-            order = np.argsort(distance, axis=1, kind="stable")[:, :k]
-            best[rows] = np.take_along_axis(distance, order, axis=1)
-            found[rows] = np.take_along_axis(which, order, axis=1)
+            best[active[better]] = np.sort(np.hstack([best[active[better]], away[better]]), axis=1)[:, :k]
 
         homes = self._homes(queries)
         for leaf in np.unique(homes):
             own = (homes == leaf).nonzero()[0]
-            offer(own, self.nodes[leaf][0], self._away(queries[own], self.nodes[leaf][0]))
+            offer(own, self._away(queries[own], self.nodes[leaf][0]))
         stack = [(self.root, np.arange(len(queries)), np.zeros(len(queries)))]
         while stack:
             node, active, least = stack.pop()
@@ -88,10 +84,26 @@ class VantageTree:
             if len(active):
                 members, halves = self.nodes[node]
                 away = self._away(queries[active], members)
-                offer(active, members, away)
+                offer(active, away)
                 for half, low, high in halves or ():
                     stack.append((half, active, np.maximum(0, np.maximum(low - away[:, 0], away[:, 0] - high))))
-        return found
+        return best[:, -1]
+
+    def within(self, queries: np.ndarray, reach: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a query and a vector no farther from it than ``reach``, ties included."""
+        reach, found = np.sqrt(reach ** 2 + TIE), []
+        stack = [(self.root, np.arange(len(queries)), np.zeros(len(queries)))]
+        while stack:
+            node, active, least = stack.pop()
+            active = active[least * slack <= reach[active]]
+            if len(active):
+                members, halves = self.nodes[node]
+                away = self._away(queries[active], members)
+                rows, columns = (away <= reach[active, None]).nonzero()
+                found.append((active[rows], members[columns]))
+                for half, low, high in halves or ():
+                    stack.append((half, active, np.maximum(0, np.maximum(low - away[:, 0], away[:, 0] - high)) - TIE ** 0.5))
+        return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def _valid(vectors: DataFrame, vector: str) -> DataFrame:
@@ -106,8 +118,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slack: f
     """``query_id, rank, vec_id, score`` of the ``k`` nearest other rows of each query row.
 
     Scores are cosines of the original vectors in double precision; ties go to the smaller
-    id. Vectors that are null, zero or hold null or non-finite numbers take no part, and
-    vectors of different length are never compared.
+    id, also between multiples of one vector. Vectors that are null, zero or hold null or
+    non-finite numbers take no part, and vectors of different length are never compared. Rows
+    that repeat an id each count, but never as neighbours of their own id.
     """
     columns = [F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector")]
     rows = _valid(vectors.select(*columns), "vector").withColumn("size", F.size("vector"))
@@ -136,13 +149,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slack: f
                 ids, names = held.field("ids").to_pylist(), asked.field("id").to_pylist()
                 lengths, own = np.linalg.norm(points, axis=1), np.linalg.norm(wanted, axis=1)
                 tree = VantageTree(points / lengths[:, None])
-                nearest = tree.search(wanted / own[:, None], k + 1, slack)
+                units = wanted / own[:, None]
+                asking, places = tree.within(units, tree.search(units, k + 1, slack), slack)
+                order = np.argsort(asking, kind="stable")
                 found = []
-                for q, places in enumerate(nearest):
-                    places = places[places >= 0]
-                    scores = (points[places] * wanted[q]).sum(axis=1) / (lengths[places] * own[q])
-                    pairs = [(-s, i) for p, s in zip(places, scores) for i in ids[p] if i != names[q]]
-                    found += [(names[q], i, -s) for s, i in sorted(pairs)[:k]]
+                for q, near in enumerate(np.split(places[order], np.cumsum(np.bincount(asking, minlength=len(wanted)))[:-1])):
+                    scores = (points[near] * wanted[q]).sum(axis=1) / (lengths[near] * own[q])
+                    pairs = [(-s.round(DIGITS), i, s) for p, s in zip(near, scores) for i in ids[p] if i != names[q]]
+                    found += [(names[q], i, s) for _, i, s in sorted(pairs)[:k]]
                 columns = list(zip(*found)) or [()] * 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
@@ -150,5 +164,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slack: f
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = held.join(wanted, "size").repartition(parts, "shard", "block").select("held", "asked")
     near = pairs.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

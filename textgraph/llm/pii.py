@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 BASE = ("email", "ip", "card", "phone")
 KINDS = ("none", *BASE, "secret")
 LONGEST = 6  # words in a span
+# An e-mail address is a run of these characters, then a match of its pattern.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -31,7 +33,8 @@ PATTERNS = {
 WORD = re.compile(r"(?:[+(\[]+(?=\w))?\w(?:[^\s]*\w)?[)\]]*")
 SIGN = re.compile(r"[0-9]|@|\b(?:at|dot)[)\]]")
 AROUND = 60  # characters on each side of a sign that the model reads
-SPANS = "doc_id bigint, kind string, start bigint, end bigint, base boolean"
+LONG_WORD = re.compile(r"\S{200,}")  # to the model these are never personal data
+SPANS = "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint,base:boolean>>"
 
 
 def luhn(digits: str) -> bool:
@@ -52,13 +55,23 @@ def _passes(kind: str, found: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _email_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """Addresses, found from each ``@`` to both sides, so that long runs are read once."""
+    end = 0  # neither a mailbox nor what precedes it reaches back over this place
+    for sign in re.finditer("@", text):
+        start = end + len(text[end:sign.start()].rstrip(MAILBOX))
+        host = PATTERNS["email"].match(text, sign.start()) if start < sign.start() else None
+        end = host.end() if host else sign.end()
+        if host:
+            yield "email", start, end
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` by kind and start: leftmost matches that pass their kind's check."""
-    found = []
-    digits = re.search("[0-9]", text)
-    for kind, pattern in PATTERNS.items():
-        if "@" in text if kind == "email" else digits:
-            found += [(kind, *m.span()) for m in pattern.finditer(text) if _passes(kind, m.group())]
+    found = list(_email_spans(text))
+    if re.search("[0-9]", text):
+        for kind in ("ip", "card", "phone"):
+            found += [(kind, *m.span()) for m in PATTERNS[kind].finditer(text) if _passes(kind, m.group())]
     return found
 
 
@@ -199,7 +212,11 @@ def span_model() -> SpanModel:
 
 
 def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
-    """The model's spans around every sign of personal data in ``text``."""
+    """The model's spans around every sign of personal data in ``text``.
+
+    It reads the words around each sign in windows that start and end between words.
+    """
+    text = LONG_WORD.sub(lambda m: " " * len(m.group()), text)
     windows: list[list[int]] = []
     for sign in SIGN.finditer(text):
         low, high = max(0, sign.start() - AROUND), min(len(text), sign.end() + AROUND)
@@ -209,9 +226,9 @@ def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
             windows.append([low, high])
     found = set()
     for low, high in windows:
-        while low and not text[low - 1].isspace() and high - low < 40 * AROUND:
+        while low and not text[low - 1].isspace():
             low -= 1  # whole words only
-        while high < len(text) and not text[high].isspace() and high - low < 40 * AROUND:
+        while high < len(text) and not text[high].isspace():
             high += 1
         found.update((kind, low + a, low + b) for kind, a, b in model.spans(text[low:high]))
     return sorted(found, key=lambda s: s[1:])
@@ -234,33 +251,30 @@ def personal_spans(text: str | None, model: SpanModel) -> list[tuple[str, int, i
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, kind, start, end, base`` of every span of personal data in ``docs``.
+    """``doc_id, spans`` for every row of ``docs``; each span has ``kind, start, end, base``.
 
-    Positions are code points, end exclusive; ``base`` marks spans found by a pattern.
-    Null and empty texts have none.
+    Positions are code points, end exclusive; ``base`` marks spans found by a pattern. Spans
+    are ordered by kind, then start. Null and empty texts have none. Each row is judged by
+    itself, also where ``doc_id`` repeats or is null. Other columns are ignored.
     """
     model = span_model()
 
     def run(batches):
         import pyarrow as pa
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
         for batch in batches:
-            rows = [(d, *s) for d, t in zip(batch.column(0).to_pylist(), batch.column(1)) for s in personal_spans(t.as_py(), model)]
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()))], ["doc_id", "kind", "start", "end", "base"])
+            spans = [[dict(zip(("kind", "start", "end", "base"), s)) for s in personal_spans(t.as_py(), model)] for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, SPANS)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, SPANS)
 
 
-def summarize_personal_data(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per document: counts and digest of the pattern spans, and all spans as text.
+def summarize_personal_data(found: DataFrame) -> DataFrame:
+    """Per row of ``find_personal_data``, counts and digest of the pattern spans, and all spans as text.
 
     Spans are written ``kind:start:end``, joined by commas.
     """
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    listed = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind", "base"))).alias("all"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    spans_of = docs.select("doc_id").join(listed, "doc_id", "left").withColumn(
-        "all", F.coalesce("all", F.array().cast(listed.schema["all"].dataType))).withColumn("base", F.filter("all", lambda s: s["base"]))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return spans_of.select("doc_id", *map(count, BASE), F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("all")).alias("spans"))
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, BASE), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -116,7 +116,8 @@ def fit_quality_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qu
     """Learn from ``docs`` (``doc_id, text``) without labels.
 
     Vote patterns are counted over all rows; there are at most ``3 ** LABELLERS`` of them.
-    The scorer is fitted on about ``training_rows`` rows picked by a hash of their id.
+    The scorer is fitted on about ``training_rows`` rows picked by a hash of their id, or of
+    their text where the id is null. Repeated rows are picked together.
     """
     def count(batches):
         import pyarrow as pa
@@ -138,8 +139,9 @@ def fit_quality_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qu
     votes, times = np.array([r["votes"] for r in patterns]), np.array([r["n"] for r in patterns], float)
     chances, good = estimate_labellers(votes, times)
     known = {tuple(v): g for v, g in zip(votes.tolist(), good)}
-    share = int(min(1, training_rows / times.sum()) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text").mapInArrow(
+    last = min(2 ** 63 - 1, int(training_rows / times.sum() * 2 ** 64) - 2 ** 63)
+    picked = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"))  # over the whole range of a bigint
+    sample = docs.where(picked <= last).select("text").mapInArrow(
         describe, "votes array<int>, features binary").collect()
     sample = [r for r in sample if any(r["votes"])]
     if not sample:
