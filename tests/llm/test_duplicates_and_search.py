@@ -81,6 +81,32 @@ def test_repeated_passages_are_cut_once(spark):
     assert out[60].text == "" and out[60].removed_lines == len(texts[5].split("\n"))
 
 
+def test_passages_are_judged_whole(spark):
+    """Only whole passages that another text has go; their first copies stay as they are."""
+    a, b, c, d, e, f = (f"line {x} of the text" for x in "abcdef")
+    texts = {1: [a, b], 2: [b, c], 3: [a, b, c],                       # no text has all of a, b, c
+             10: [d, e, f, "own 10"], 11: ["title 11", d, e, f], 12: [d, e, f, "own 12"],
+             20: ["x", "p", "q", "r"], 21: ["p", "q", "r", "y"], 22: ["p", "q", "z"]}   # p, q is shared more widely than r
+    docs = spark.createDataFrame([(i, "\n".join(t), "x") for i, t in texts.items()] + [(10, "other\ntext", "y")], "doc_id bigint, text string, _gone string")
+    out = {(r.doc_id, r._gone): r.text.split("\n") if r.text else [] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert [out[i, "x"] for i in (1, 2, 3, 10, 20)] == [texts[i] for i in (1, 2, 3, 10, 20)]
+    assert out[11, "x"] == ["title 11"] and out[12, "x"] == ["own 12"] and out[10, "y"] == ["other", "text"]
+    assert out[21, "x"] in (["r", "y"], ["y"]) and out[22, "x"] == ["z"]
+
+
+def test_copies_vanish_whatever_passages_they_hold(spark):
+    rng = random.Random(12)
+    passages = [[f"{rng.random()}" for _ in range(rng.randint(2, 6))] for _ in range(8)]
+    texts = []
+    for i in range(60):
+        parts = [rng.choice(passages) if rng.random() < 0.5 else [f"{rng.random()}"] for _ in range(rng.randint(1, 7))]
+        texts.append([line for part in parts for line in part])
+    docs = spark.createDataFrame([(i, "\n".join(t), "x") for i, t in enumerate(texts + texts)], DOCS)
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert {line for t in texts for line in t} == {line for t in out.values() for line in t.split("\n") if t}  # nothing is lost
+    assert all(not out[60 + i] for i, t in enumerate(texts) if len(t) > 1)
+
+
 def test_exact_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 150)
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
