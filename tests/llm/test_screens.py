@@ -59,6 +59,15 @@ def test_texts_in_no_or_several_learned_languages(spark, tables_root):
     assert {r.lang: r["count"] for r in kept}.get("fr", 0) <= 0.02 * len(rows["fr"])
 
 
+def test_short_texts_are_judged_by_their_evidence(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet")
+    model = language.fit_language_model(docs)
+    foreign = "Привет, это обычное предложение о погоде: завтра будет дождь."
+    assert model.is_foreign(foreign) and model.is_foreign(foreign[:20]) and not model.is_foreign(foreign[:2])
+    texts = [r.text for r in docs.where("n_chars < 300 and lang is not null").collect() if language.has_letter(r.text)]
+    assert len(texts) > 20 and not any(map(model.is_foreign, texts))
+
+
 def test_codewords_differ():
     for n in (1, 2, 3, 6, 7, 8, 40):
         assert len({tuple(row) for row in language.codewords(n)}) == n

@@ -23,6 +23,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 14
 AMBIGUOUS_BELOW = 0.6
 LEAST_APART = 2.5  # log odds per trigram; languages learned from little text lie closer together
+SURE = 3.0  # standard errors
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes other than letters count as one blank; all other bytes belong to letters.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -87,6 +88,16 @@ class LanguageModel:
     def _misfit(self, language: int, buckets: np.ndarray) -> bool:
         return bool(self.fit[language][buckets].mean(dtype=np.float64) < AMBIGUOUS_BELOW)
 
+    def is_foreign(self, text: str) -> bool:
+        """Whether ``text`` is surely not in its likeliest language, nor mainly.
+
+        The fewer trigrams a text has, the more its mean may stray by chance, and the worse it
+        has to fit.
+        """
+        fits = self.fit[self.languages.index(self.predict(text)[0])][trigram_buckets(text)].astype(np.float64)
+        chance = SURE * max(1.0, fits.std()) / np.sqrt(len(fits) / 3)
+        return bool(fits.mean() + chance < AMBIGUOUS_BELOW)
+
 
 def _fit(share: np.ndarray) -> np.ndarray:
     """``LanguageModel.fit`` from each language's trigram shares; a lone language is compared with even shares."""
@@ -156,19 +167,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, PREDICTIONS)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, enough_text: int = 200) -> DataFrame:
-    """The rows of ``docs`` whose text is in some learned language; all columns stay.
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text may be in some learned language; all columns stay.
 
-    Texts without letters go, and so do those of at least ``enough_text`` characters that are
-    ambiguous: in another language, in none, or in several with no main one. Shorter ones
-    stay: they lack evidence.
+    Texts without letters go, and so do those that are surely in another language, in none, or
+    in several with no main one. A text of few words stays unless it is plainly foreign. Each
+    row is judged by its own text, whatever its length and also where ``doc_id`` repeats.
     """
     at = docs.columns.index("text")
 
     def fits(text: str | None) -> bool:
-        if not has_letter(text):
-            return False
-        return not model.languages or len(text) < enough_text or not model.predict(text)[2]
+        return has_letter(text) and (not model.languages or not model.is_foreign(text))
 
     def keep(batches):
         import pyarrow as pa
