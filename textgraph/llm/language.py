@@ -75,15 +75,19 @@ class LanguageModel:
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, True
         buckets = trigram_buckets(text)
+        best, score = self._closest(buckets)
+        return self.languages[best], score, score < AMBIGUOUS_BELOW or self._misfit(best, buckets)
+
+    def _closest(self, buckets: np.ndarray) -> tuple[int, float]:
+        """The language with the nearest codeword, and its share of the odds."""
         if len(self.languages) == 1:
-            return self.languages[0], 1.0, self._misfit(0, buckets)
+            return 0, 1.0
         # Each character is part of three trigrams, hence the division.
         evidence = self.weights[buckets].sum(axis=0, dtype=np.float64) / 3
         loss = (self.trust * np.logaddexp(0, -self.codes * evidence)).sum(axis=1)
         odds = np.exp(loss.min() - loss)
         best = int(loss.argmin())
-        score = float(odds[best] / odds.sum())
-        return self.languages[best], score, score < AMBIGUOUS_BELOW or self._misfit(best, buckets)
+        return best, float(odds[best] / odds.sum())
 
     def _misfit(self, language: int, buckets: np.ndarray) -> bool:
         return bool(self.fit[language][buckets].mean(dtype=np.float64) < AMBIGUOUS_BELOW)
@@ -94,7 +98,8 @@ class LanguageModel:
         The fewer trigrams a text has, the more its mean may stray by chance, and the worse it
         has to fit.
         """
-        fits = self.fit[self.languages.index(self.predict(text)[0])][trigram_buckets(text)].astype(np.float64)
+        buckets = trigram_buckets(text)
+        fits = self.fit[self._closest(buckets)[0]][buckets].astype(np.float64)
         chance = SURE * max(1.0, fits.std()) / np.sqrt(len(fits) / 3)
         return bool(fits.mean() + chance < AMBIGUOUS_BELOW)
 
