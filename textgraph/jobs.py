@@ -231,9 +231,9 @@ def top_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.top_n(relation_totals(spark, base_dir), counts.relation_order(), TOP_N)
 
 
-def _written_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
-    """The feed's graph tables, decoded once: leader series read them several times."""
-    return write_feed_graphs(load_feed_graphs(spark, base_dir), new_run_dir(spark, "feed-graphs"))
+def _written_graphs(spark: SparkSession, base_dir: str, *tables: str) -> FeedGraphs:
+    """The feed's graph tables; those named are decoded once, for jobs that read them several times."""
+    return write_feed_graphs(load_feed_graphs(spark, base_dir), new_run_dir(spark, "feed-graphs"), *tables)
 
 
 def _replace_snapshot(df: DataFrame, name: str) -> DataFrame:
@@ -258,12 +258,12 @@ def relation_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _written_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir, "docs", "nodes")
     return _written(counts.entity_leaders(g.docs, g.nodes), "entity-leaders")
 
 
 def relation_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _written_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir, "docs", "edges")
     return _written(counts.relation_leaders(g.docs, g.edges), "relation-leaders")
 
 
@@ -313,7 +313,7 @@ def dominant_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leader_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _written_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir, "docs", "nodes", "edges")
     return _json_written(exports.leader_json(
         counts.entity_leaders(g.docs, g.nodes), counts.relation_leaders(g.docs, g.edges), _dominant(g)), "leader-documents")
 
@@ -395,7 +395,7 @@ def new_graph_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.lookup_replay(_written_graphs(spark, base_dir).docs, _lookups(spark, base_dir))
+    return lookup.lookup_replay(_written_graphs(spark, base_dir, "docs").docs, _lookups(spark, base_dir))
 
 
 # Dashboard panels --------------------------------------------------------------------------------------
@@ -425,12 +425,12 @@ def avg_edge_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_entity_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _written_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir, "docs", "nodes")
     return timeseries.top_term_counts(g.docs, counts.entity_leaders(g.docs, g.nodes))
 
 
 def top_relation_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _written_graphs(spark, base_dir)
+    g = _written_graphs(spark, base_dir, "docs", "edges")
     return timeseries.top_term_counts(g.docs, counts.relation_leaders(g.docs, g.edges))
 
 

@@ -57,10 +57,11 @@ def load_feed_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
                              read_table(spark, base_dir, "annotator_replies"))
 
 
-def write_feed_graphs(g: FeedGraphs, out_dir: str) -> FeedGraphs:
-    """``g`` with its graph documents, nodes and edges written once under ``out_dir``, for jobs
-    that read them several times."""
-    spark = g.docs.sparkSession
-    kept = {name: spark.read.schema(df.schema).parquet(write_output(df, os.path.join(out_dir, name)))
-            for name, df in (("docs", g.docs), ("nodes", g.nodes), ("edges", g.edges))}
+def write_feed_graphs(g: FeedGraphs, out_dir: str, *tables: str) -> FeedGraphs:
+    """``g`` with the named ``tables`` (of ``docs``, ``nodes`` and ``edges``) written once under
+    ``out_dir``, for jobs that read them several times."""
+    spark, kept = g.docs.sparkSession, {}
+    for name in tables:
+        df = getattr(g, name)
+        kept[name] = spark.read.schema(df.schema).parquet(write_output(df, os.path.join(out_dir, name)))
     return replace(g, **kept)
