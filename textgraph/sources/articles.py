@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.schemas import ARTICLES
+from textgraph.sources.json_arrays import read_json_arrays
+
+LARGE_FILE = 128 << 20  # JSON arrays of more bytes are split over tasks
 
 # Unicode-aware: white space is any code point with the White_Space property.
 _BLANK = r"(?U)^\s*$"
@@ -25,18 +28,28 @@ def read_articles(spark: SparkSession, path: str | list[str], fmt: str = "json")
     """Read article files with the declared schema.
 
     ``json`` files hold one JSON array of articles each, ``jsonl`` files one article a
-    line (such files are split over tasks); ``parquet`` reads the columnar form. Articles
+    line; ``parquet`` reads the columnar form. Large files are split over tasks. Articles
     delivered without an ``article_id`` get one from their text, the same on every read.
     """
-    reader = spark.read.schema(ARTICLES)
-    if fmt in ("json", "jsonl"):
-        articles = reader.option("multiLine", fmt == "json").json(path)
+    if fmt == "json":
+        articles = _read_arrays(spark, path)
     else:
-        articles = reader.format(fmt).load(path)
+        articles = spark.read.schema(ARTICLES).format("json" if fmt == "jsonl" else fmt).load(path)
     own = F.shiftrightunsigned(F.xxhash64(_text()), 1)
     return articles.withColumn("article_id", F.coalesce("article_id", own))
 
 
+def _read_arrays(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    reader = spark.read.schema(ARTICLES).option("multiLine", True)
+    listed = spark.read.format("binaryFile").load(path).select("path", "length")  # opens no file
+    large = [f.path for f in listed.where(F.col("length") > LARGE_FILE).collect()]
+    if not large:
+        return reader.json(path)
+    small = [f.path for f in listed.where(F.col("length") <= LARGE_FILE).collect()]
+    split = read_json_arrays(spark, large, ARTICLES)
+    return split.union(reader.json(small)) if small else split
+
+
 def read_article_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of article files, of which some hold a JSON array and others a JSON object a line.
 
