@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import (agreement, cluster, corpus_graph as corpus, counts, extract, graph, lookup, search,
-                                 sketches, timeseries)
+from textgraph.operators import (agreement, categories, cluster, corpus_graph as corpus, counts, extract, graph, lookup,
+                                 search, sketches, timeseries)
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import FeedGraphs, load_feed_graphs, write_feed_graphs
@@ -112,6 +112,12 @@ def search_network(spark: SparkSession, base_dir: str, words: Sequence[str] = ("
                                  read_table(spark, base_dir, "trigger_words"), words)
 
 
+def search_trends(spark: SparkSession, base_dir: str, words: Sequence[str] = ("mice", "dose")) -> DataFrame:
+    """The relations of ``search_network`` by publication year."""
+    return search.search_trends(_article_documents(spark, base_dir), _articles(spark, base_dir), read_table(spark, base_dir, "lexicon"),
+                                read_table(spark, base_dir, "trigger_words"), words)
+
+
 def article_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     built = _article_graphs(spark, base_dir)
     return counts.top_n(counts.entity_totals(built.nodes), counts.entity_order(), TOP_N)
@@ -338,6 +344,12 @@ def entity_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.entity_importance(corpus_graph(spark, base_dir), new_run_dir(spark, "entity-importance"))
 
 
+def entity_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn categories from entity names, save the model, and name one for entities without any."""
+    names = categories.entity_names(read_table(spark, base_dir, "lexicon"), load_feed_graphs(spark, base_dir).nodes)
+    return categories.fill_in_categories(_written(names, "entity-names"), new_run_dir(spark, "entity-categories"))
+
+
 # Built-in extractor beside the annotator ---------------------------------------------------------
 
 def _article_replies(spark, base_dir, built):
