@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import (agreement, categories, cluster, corpus_graph as corpus, counts, extract, graph, lookup,
-                                 search, sketches, timeseries)
+from textgraph.operators import (agreement, article_network, categories, cluster, corpus_graph as corpus, counts, extract,
+                                 graph, lookup, search, sketches, timeseries)
 from textgraph.plans import exports, outputs
 from textgraph.plans.articles import build_article_graphs, run_article_job
 from textgraph.plans.feed_graphs import FeedGraphs, load_feed_graphs, write_feed_graphs
@@ -118,6 +118,17 @@ def search_trends(spark: SparkSession, base_dir: str, words: Sequence[str] = ("m
                                 read_table(spark, base_dir, "trigger_words"), words)
 
 
+def current_article_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The network of all articles in their newest versions, merged in two deliveries: the
+    second withdraws what it revises of the first."""
+    root, articles = new_run_dir(spark, "article-network"), _articles(spark, base_dir)
+    middle = articles.agg(F.timestamp_micros(F.avg(F.unix_micros("received_at")).cast("bigint")).alias("t")).first()["t"]
+    early = F.coalesce(F.col("received_at") < F.lit(middle), F.lit(False))
+    for delivery in (articles.where(early), articles.where(~early)):
+        article_network.merge_articles(delivery, read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "trigger_words"), root)
+    return article_network.read_network(spark, root)
+
+
 def article_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     built = _article_graphs(spark, base_dir)
     return counts.top_n(counts.entity_totals(built.nodes), counts.entity_order(), TOP_N)

@@ -17,18 +17,22 @@ def find_documents(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     return docs.where(F.size(F.array_intersect(pieces, F.array(*[F.lit(w) for w in wanted]))) == len(wanted))
 
 
+def relations_per_document(mentions: DataFrame, relations: DataFrame) -> DataFrame:
+    """``source_wid, relation, target_wid, doc_id, n``: how often each document states each relation."""
+    at = mentions.select("doc_id", "start_pos", "wid")
+    source = at.select("doc_id", F.col("start_pos").alias("src_pos"), F.col("wid").alias("source_wid"))
+    target = at.select("doc_id", F.col("start_pos").alias("dst_pos"), F.col("wid").alias("target_wid"))
+    return (relations.join(source, ["doc_id", "src_pos"]).join(target, ["doc_id", "dst_pos"])
+            .groupBy("source_wid", F.col("text").alias("relation"), "target_wid", "doc_id").agg(F.count("*").alias("n")))
+
+
 def _found_relations(docs: DataFrame, lexicon: DataFrame, triggers: DataFrame,
                      words: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """What the documents with all of ``words`` state: relations per document, and entity names."""
     mentions, relations = extract.extract_graphs(find_documents(docs, words), lexicon, triggers)
     names = (mentions.groupBy("wid", "text").agg((-F.count("*")).alias("n"))
              .groupBy("wid").agg(F.min(F.struct("n", "text"))["text"].alias("name")))
-    at = mentions.select("doc_id", "start_pos", "wid")
-    source = at.select("doc_id", F.col("start_pos").alias("src_pos"), F.col("wid").alias("source_wid"))
-    target = at.select("doc_id", F.col("start_pos").alias("dst_pos"), F.col("wid").alias("target_wid"))
-    per_document = (relations.join(source, ["doc_id", "src_pos"]).join(target, ["doc_id", "dst_pos"])
-                    .groupBy("source_wid", F.col("text").alias("relation"), "target_wid", "doc_id").agg(F.count("*").alias("n")))
-    return per_document, names
+    return relations_per_document(mentions, relations), names
 
 
 def _summed(per_document: DataFrame, names: DataFrame, *by: str) -> DataFrame:

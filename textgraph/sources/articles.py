@@ -82,6 +82,12 @@ def _keyed(articles: DataFrame) -> DataFrame:
         F.length("text").alias("chars"))
 
 
+def articles_with_text(articles: DataFrame) -> DataFrame:
+    """``article_id, pmcid, received_at, text, digest`` of the articles whose text isn't blank."""
+    assembled = assemble_full_text(articles).where(~F.col("text").rlike(_BLANK))
+    return assembled.select("article_id", "pmcid", "received_at", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+
+
 def article_documents(articles: DataFrame) -> DataFrame:
     """One row per distinct non-blank text: ``doc_id, ts, text`` (text never altered)."""
     keyed = _keyed(articles).where(~F.col("blank"))
