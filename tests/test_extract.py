@@ -2,6 +2,10 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from textgraph.operators import extract
 
@@ -99,3 +103,28 @@ def test_a_trigger_is_a_single_word(spark):
     for surface, edges in (("leads to", 0), ("Leads", 1)):
         triggers = spark.createDataFrame([(surface, "x")], "surface string, label string")
         assert extract.extract_graphs(docs, lexicon, triggers)[1].count() == edges
+
+
+def test_memory_does_not_grow_with_the_texts_handed_over_together(spark):
+    find = extract._find_runs(None).func
+
+    def peak(texts, pieces=1000):
+        def column(values):
+            return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * pieces), pa.array(np.tile(values, texts * pieces // 2)))
+
+        batch = column(np.array([99, extract.GAP_SPACE])), pa.array(np.zeros(texts, np.int32)), column(np.array([4, 1], np.int32))
+        tracemalloc.start()
+        found = [(len(part), len(part.flatten())) for part in find(iter([batch]))]
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert [sum(n) for n in zip(*found)] == [texts, texts * pieces // 2]
+        return most
+
+    assert peak(3000) < 1.2 * peak(300)
+
+
+def test_texts_looked_through_in_parts_give_the_same_runs(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "Aa b. c " * (i % 5)) for i in range(40)] + [(40, None)], "doc_id long, text string").coalesce(1)
+    whole = sorted(extract.text_segments(docs).collect())
+    monkeypatch.setattr(extract, "PIECES_AT_ONCE", 7)
+    assert sorted(extract.text_segments(docs).collect()) == whole and len(whole) == 240

@@ -14,7 +14,10 @@ that pass are joined with the terms themselves, which removes false hits of the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
@@ -30,6 +33,9 @@ SENTENCE_BREAK = r"[.!?\n]"
 BROADCAST_MAX_BYTES = 64 << 20
 # Bits of the prefix index: 32 per word of the terms, at most 64 MB.
 INDEX_BITS = range(15, 30)
+# Pieces looked through at once. Working on a piece takes some 150 bytes, so this bounds a
+# task's memory however many texts Spark hands over together; one longer text stays whole.
+PIECES_AT_ONCE = 1 << 18
 GAP_SPACE, GAP_BREAK, GAP_OTHER = 1, 2, 0
 WHOLE = np.uint64(0x9E3779B97F4A7C15)  # tells a whole term from a term that merely begins like it
 
@@ -50,6 +56,16 @@ def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _parts(pieces: np.ndarray) -> Iterator[slice]:
+    """Cut texts of so many ``pieces`` each into stretches of at most ``PIECES_AT_ONCE``, or of one text."""
+    ends, at = np.cumsum(pieces, dtype=np.int64), 0
+    while at < len(pieces):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + PIECES_AT_ONCE, "right")))
+        yield slice(at, end)
+        at = end
+
+
 def _find_runs(index: np.ndarray | None):
     """A column function that finds, in segmented texts, the runs of words that ``index`` knows.
 
@@ -59,8 +75,7 @@ def _find_runs(index: np.ndarray | None):
         at = hashes >> np.uint64(64 - int(len(index) * 8).bit_length() + 1)
         return index[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-    def run(codes, parity, lengths):
-        import pyarrow as pa
+    def find(codes, parity, lengths):
         pieces = codes.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         row_end = np.cumsum(pieces)
         first = row_end - pieces
@@ -91,6 +106,11 @@ def _find_runs(index: np.ndarray | None):
         return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
             [pa.array(f) for f in fields], [f.name for f in _RUNS.elementType.fields]))
 
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in _parts(batch[0].value_lengths().fill_null(0).to_numpy()):
+                yield find(*(column[texts] for column in batch))
+
     return F.arrow_udf(run, _RUNS)
 
 
@@ -138,7 +158,6 @@ def _prefix_index(terms: DataFrame, words: int) -> np.ndarray:
     bits = min(max((32 * words).bit_length(), INDEX_BITS[0]), INDEX_BITS[-1])
 
     def run(batches):
-        import pyarrow as pa
         for batch in batches:
             found = []
             for codes in batch.column(0).to_pylist():
