@@ -1,6 +1,11 @@
 """The whole corpus pipeline: what each stage drops, and what it must keep."""
 
+import os
+import struct
+import zlib
+
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from textgraph.llm.common import materialize
@@ -37,3 +42,14 @@ def test_pipeline_over_odd_tables(spark, tables_root):
     out = corpus_pipeline.run(spark, f"{tables_root}/odd")
     fullest = out.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0]
     assert 0 < fullest <= 4096 and out.select("doc_id", "piece").distinct().count() == out.count()
+
+
+def test_packed_sequences_hold_the_tokens(spark):
+    texts = {1: "one two three", 2: "long words " * 3000, 3: None, 4: "the last one."}
+    packed = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        pieces = sorted((r for r in packed if r.doc_id == doc_id), key=lambda r: r.piece)
+        assert b"".join(r.ids for r in pieces) == struct.pack(f"<{len(ids)}I", *ids)
+        assert all(r.ids_crc32 == zlib.crc32(r.ids) and len(r.ids) == 4 * r.length for r in pieces)

@@ -199,8 +199,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece with its ids, sequence and offset."""
-    return assign_sequences(materialize(tokenize_documents(docs, tokenizer_file, capacity), "packing-pieces"), capacity)
+    """Tokenise and pack ``docs``: one row per piece with its ids, sequence and offset.
+
+    Places are found without the ids, which are by far the largest column and move once, to
+    join their places. Document ids may repeat, so a number of each row ties the two together.
+    """
+    pieces = tokenize_documents(docs, tokenizer_file, capacity).withColumn("_row", F.monotonically_increasing_id())
+    pieces = materialize(pieces, "packing-pieces")
+    placed = assign_sequences(pieces.drop("ids"), capacity).join(pieces.select("_row", "ids"), "_row")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def pack_digests(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
