@@ -128,3 +128,22 @@ def test_texts_looked_through_in_parts_give_the_same_runs(spark, monkeypatch):
     whole = sorted(extract.text_segments(docs).collect())
     monkeypatch.setattr(extract, "PIECES_AT_ONCE", 7)
     assert sorted(extract.text_segments(docs).collect()) == whole and len(whole) == 240
+
+
+def _texts_naming_their_batch(spark):
+    """1,200 texts in one partition; each is the number of rows that Python got together with it."""
+    def name(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([str(len(batch))] * len(batch))], ["doc_id", "text"])
+
+    lexicon = spark.range(1, 1201).selectExpr("cast(id as string) surface", "id wid", "0.5D rho", "cast(null as array<string>) categories")
+    return spark.range(0, 1200, 1, 1).mapInArrow(name, "doc_id long, text string"), lexicon
+
+
+def test_graphs_are_extracted_from_few_texts_at_a_time(spark):
+    docs, lexicon = _texts_naming_their_batch(spark)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    mentions, _ = extract.extract_graphs(docs, lexicon, spark.createDataFrame([("leads", "x")], "surface string, label string"))
+    sizes = [int(m.text) for m in mentions.collect()]
+    assert len(sizes) == 1200 and max(sizes) <= extract.TEXTS_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
