@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from textgraph import jobs
 from textgraph.operators import extract
 
 TEXTS = [
@@ -147,3 +148,11 @@ def test_graphs_are_extracted_from_few_texts_at_a_time(spark):
     sizes = [int(m.text) for m in mentions.collect()]
     assert len(sizes) == 1200 and max(sizes) <= extract.TEXTS_AT_ONCE
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_mentions_are_written_from_few_texts_at_a_time(spark, monkeypatch):
+    docs, lexicon = _texts_naming_their_batch(spark)
+    monkeypatch.setattr(jobs, "_article_documents", lambda *_: docs)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: lexicon)
+    sizes = [int(m.text) for m in jobs.lexicon_mentions(spark, "").collect()]
+    assert len(sizes) == 1200 and max(sizes) <= extract.TEXTS_AT_ONCE
