@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textgraph.llm import decontamination, language, line_dedup, ngram_join, packing
 from textgraph.llm.common import materialize
+from textgraph.session import small_batches
 from textgraph.sources.tables import read_table
 
 
@@ -55,5 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        kept = stage(spark, docs, sf_dir)
+        with small_batches(spark):
+            docs = materialize(kept, f"pipeline-{name}")
     return docs

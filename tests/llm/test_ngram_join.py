@@ -1,9 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from textgraph.llm import ngram_join
+from textgraph.llm.common import few_texts
 from textgraph.llm.components import connected_components
+from textgraph.session import TEXTS_AT_ONCE
 
 DOCS = "doc_id bigint, text string, component_id string"
 
@@ -85,3 +88,28 @@ def test_components_of_paths_and_stars(spark):
 
 def test_empty_table_has_no_groups(spark):
     assert ngram_join.keep_one_per_group(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_sets_are_made_from_few_texts_at_a_time(spark):
+    def name(batches):
+        """Texts of as many words as rows came to Python together."""
+        for batch in batches:
+            text = " ".join(f"w{i}" for i in range(len(batch)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([text] * len(batch))], ["doc_id", "text"])
+
+    docs = spark.range(0, 1200, 1, 1).mapInArrow(name, "doc_id long, text string")
+    sizes = [r.n_shingles for r in ngram_join.near_duplicate_groups(docs, words=1).collect()]
+    assert len(sizes) == 1200 and max(sizes) <= TEXTS_AT_ONCE
+
+
+def test_few_ngrams_are_held_at_a_time_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SAMPLED_AT_ONCE", 50)
+    rows = _rows(3)
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows)
+
+
+def test_rows_are_worked_on_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200)})
+    parts = list(few_texts([batch]))
+    assert [len(p) for p in parts] == [500, 500, 200] and pa.Table.from_batches(parts) == pa.Table.from_batches([batch])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from textgraph.session import new_run_dir
+from textgraph.session import TEXTS_AT_ONCE, new_run_dir
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +22,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_texts(batches: Iterator) -> Iterator:
+    """The rows of Arrow ``batches``, at most ``TEXTS_AT_ONCE`` at a time, so that what a task makes of them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def worker_cache(name: str, make: Callable[[], object]) -> object:
     """An object that all tasks of one Python worker process share.
 

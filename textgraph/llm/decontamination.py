@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from textgraph.llm.common import few_texts
+
 ERROR_RATE = 0.05
 BLOCK_ITEMS = 5000
 # ASCII in lower case, everything but letters and digits as a blank; one character stays one character.
@@ -154,7 +156,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
         def run(batches):
             import pyarrow as pa
             finder = ItemFinder(items, error_rate)
-            for batch in batches:
+            for batch in few_texts(batches):
                 yield batch.filter(pa.array([not finder.find(t.as_py()) for t in batch.column(at)], pa.bool_()))
         return run
 

@@ -19,6 +19,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.llm.common import few_texts
+from textgraph.session import small_batches
+
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 AMBIGUOUS_BELOW = 0.6
@@ -134,10 +137,12 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
                 [pa.array([lang] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(found[used])],
                 ["lang", "bucket", "n"])
 
-    rows = (labelled.select("text", "lang").where("text is not null and lang is not null")
-            .mapInArrow(count, "lang string, bucket int, n bigint")
-            .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-            .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).orderBy("lang").collect())
+    counted = (labelled.select("text", "lang").where("text is not null and lang is not null")
+               .mapInArrow(count, "lang string, bucket int, n bigint")
+               .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+               .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).orderBy("lang"))
+    with small_batches(labelled.sparkSession):
+        rows = counted.collect()
     if not rows:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.zeros((0, BUCKETS)))
     languages = [r["lang"] for r in rows]
@@ -186,7 +191,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def keep(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in few_texts(batches):
             yield batch.filter(pa.array([fits(t.as_py()) for t in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

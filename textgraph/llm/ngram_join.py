@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.llm.bloom import add_possible
-from textgraph.llm.common import materialize
+from textgraph.llm.common import few_texts, materialize
 from textgraph.llm.components import connected_components
+from textgraph.session import small_batches
 
 WORDS = 4
 PERCENT = 85
 SAMPLED_RANGE = np.uint64(0.3 * 2 ** 64)  # n-grams hashed below this are counted in step 2
+SAMPLED_AT_ONCE = 1 << 20                 # n-grams that a task of step 2 holds together
 BLOCK_NGRAMS = 2_000_000                  # n-grams of one task in step 4
 SEGMENT = 64                              # longest stretch of a tree path between two checks
 SUMMARY = ("doc_id bigint, n_shingles bigint, set_id string, sampled int, shared_here int, "
@@ -64,24 +66,31 @@ def _lists(arrays):
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """One row per document with its set's size and id, and the sampled n-grams to count.
 
-    N-grams that several classes of the same task share are counted there and announced
-    once, so a very common n-gram costs a row per task and not one per document.
+    N-grams that several classes of a stretch of ``SAMPLED_AT_ONCE`` n-grams share are counted
+    there and announced once, so a very common n-gram costs a row per stretch and not one per document.
     """
     def run(batches):
-        import pyarrow as pa
         from xxhash import xxh3_128_hexdigest
-        ids, sizes, names, firsts, sampled = [], [], [], [], []
+        rows, held = [], 0
         seen: set[str] = set()
-        for batch in batches:
+        for batch in few_texts(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 grams = ngram_set(text.as_py(), words)
                 name = xxh3_128_hexdigest(grams.tobytes()) if len(grams) else None
                 first = name is not None and name not in seen
                 seen.add(name)
-                ids.append(doc_id), sizes.append(len(grams)), names.append(name), firsts.append(first)
-                sampled.append(grams[:np.searchsorted(grams, SAMPLED_RANGE)] if first else grams[:0])
-        if not ids:
-            return
+                sampled = grams[:np.searchsorted(grams, SAMPLED_RANGE) if first else 0].copy()  # lets go of the rest
+                rows.append((doc_id, len(grams), name, first, sampled))
+                held += len(sampled)
+                if held >= SAMPLED_AT_ONCE:
+                    yield from summarize(rows)
+                    rows, held = [], 0
+        if rows:
+            yield from summarize(rows)
+
+    def summarize(rows):
+        import pyarrow as pa
+        ids, sizes, names, firsts, sampled = zip(*rows)
         lengths = np.array([len(s) for s in sampled])
         owner, grams = np.repeat(np.arange(len(ids)), lengths), np.concatenate(sampled)
         _, first_at, back, times = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
@@ -294,10 +303,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     texts and texts without words have no n-grams and link with nothing. A row repeated with
     the same ``doc_id`` and text gets the same result each time, as if it stood there once.
     """
-    summary = materialize(_summaries(docs, words), "ngram-summaries")
+    with small_batches(docs.sparkSession):
+        summary = materialize(_summaries(docs, words), "ngram-summaries")
     reps = materialize(_linkable(summary, percent), "ngram-linkable")
     possible = add_possible(_without_repeats(docs.select("doc_id", "text")), "doc_id", reps, "rep", "_possible").where("_possible")
-    sets = materialize(_sets(possible.join(reps, F.col("doc_id") == F.col("rep"), "left_semi"), words), "ngram-sets")
+    with small_batches(docs.sparkSession):
+        sets = materialize(_sets(possible.join(reps, F.col("doc_id") == F.col("rep"), "left_semi"), words), "ngram-sets")
     links = materialize(_links(materialize(_ordered(sets, percent), "ngram-ordered"), percent), "ngram-links")
     groups = connected_components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     partners = links.groupBy("rep").agg(F.sum("links").alias("n_links"))

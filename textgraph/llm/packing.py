@@ -17,7 +17,8 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textgraph.llm.common import materialize, worker_cache
+from textgraph.llm.common import few_texts, materialize, worker_cache
+from textgraph.session import small_batches
 
 CAPACITY = 4096
 END_ID = 1
@@ -103,7 +104,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_file: str | None = None,
         file = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
         encoder = worker_cache(f"encoder_{file}", lambda: WordEncoder(file))
         end, step = END_ID.to_bytes(4, "little"), 4 * capacity
-        for batch in batches:
+        for batch in few_texts(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
@@ -205,7 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     join their places. Document ids may repeat, so a number of each row ties the two together.
     """
     pieces = tokenize_documents(docs, tokenizer_file, capacity).withColumn("_row", F.monotonically_increasing_id())
-    pieces = materialize(pieces, "packing-pieces")
+    with small_batches(docs.sparkSession):
+        pieces = materialize(pieces, "packing-pieces")
     placed = assign_sequences(pieces.drop("ids"), capacity).join(pieces.select("_row", "ids"), "_row")
     return placed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 

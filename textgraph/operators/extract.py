@@ -15,15 +15,14 @@ that pass are joined with the terms themselves, which removes false hits of the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from textgraph.session import new_run_dir, settings
+from textgraph.session import TEXTS_AT_ONCE, new_run_dir, small_batches
 from textgraph.sinks.writers import write_output
 
 PIECE_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
@@ -37,8 +36,6 @@ INDEX_BITS = range(15, 30)
 # Pieces looked through at once. Working on a piece takes some 150 bytes, so this bounds a
 # task's memory however many texts Spark hands over together; one longer text stays whole.
 PIECES_AT_ONCE = 1 << 18
-# Texts that Spark hands over to Python together. A batch stays in memory while it is worked on.
-TEXTS_AT_ONCE = 500
 GAP_SPACE, GAP_BREAK, GAP_OTHER = 1, 2, 0
 WHOLE = np.uint64(0x9E3779B97F4A7C15)  # tells a whole term from a term that merely begins like it
 
@@ -195,13 +192,6 @@ def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return found.join(F.broadcast(terms) if (total or 0) <= BROADCAST_MAX_BYTES else terms, "surface")
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """What is written in this ``with`` block hands over at most ``TEXTS_AT_ONCE`` texts to Python at a time."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(spark.conf.get(key))
-    return settings(spark, {key: str(min(now, TEXTS_AT_ONCE) if now > 0 else TEXTS_AT_ONCE)})
-
-
 def _mentions(found: DataFrame) -> DataFrame:
     """The entries ``found`` that no longer one, and no equally long earlier one, overlaps."""
     order = Window.partitionBy("doc_id").orderBy("start_pos", "end_pos")
