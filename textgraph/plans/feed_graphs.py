@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.operators.graph import graph_documents
+from textgraph.session import kept_on_disk
 from textgraph.sinks.writers import write_output
 from textgraph.sources import feed, replies
 from textgraph.sources.tables import read_table
@@ -23,6 +24,7 @@ from textgraph.sources.tables import read_table
 class FeedGraphs:
     classified: DataFrame   # every feed record with doc_id/text or a reject reason
     documents: DataFrame    # accepted feed documents: doc_id, ts, text, partition, offset
+    parsed: DataFrame       # every annotator reply, decoded
     outcomes: DataFrame     # one row per annotated document
     docs: DataFrame         # graph documents: doc_id, ts
     nodes: DataFrame        # graph nodes: reply_nodes columns plus ts
@@ -41,14 +43,14 @@ def build_feed_graphs(records: DataFrame, reply_rows: DataFrame) -> FeedGraphs:
 def graphs_of_documents(documents: DataFrame, reply_rows: DataFrame,
                         classified: DataFrame | None = None) -> FeedGraphs:
     """Graph tables of already accepted documents (``doc_id, ts, ...``) and their replies."""
-    parsed = replies.parse_replies(reply_rows)
+    parsed = replies.parse_replies(reply_rows).drop("body")
     outcomes = replies.annotation_outcomes(parsed)
     ok = outcomes.where(F.col("outcome") == "ok").select("doc_id")
     docs = documents.select("doc_id", "ts").join(ok, "doc_id", "left_semi")
     chosen = replies.chosen_replies(parsed, outcomes)
     nodes = replies.reply_nodes(chosen).join(docs, "doc_id")
     edges = replies.reply_edges(chosen).join(docs, "doc_id")
-    return FeedGraphs(classified, documents, outcomes, docs, nodes, edges)
+    return FeedGraphs(classified, documents, parsed, outcomes, docs, nodes, edges)
 
 
 def load_feed_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
@@ -59,9 +61,10 @@ def load_feed_graphs(spark: SparkSession, base_dir: str) -> FeedGraphs:
 
 def write_feed_graphs(g: FeedGraphs, out_dir: str, *tables: str) -> FeedGraphs:
     """``g`` with the named ``tables`` (of ``docs``, ``nodes`` and ``edges``) written once under
-    ``out_dir``, for jobs that read them several times."""
-    spark, kept = g.docs.sparkSession, {}
-    for name in tables:
-        df = getattr(g, name)
-        kept[name] = spark.read.schema(df.schema).parquet(write_output(df, os.path.join(out_dir, name)))
-    return replace(g, **kept)
+    ``out_dir``, for jobs that read them several times. Replies are decoded once for all of them."""
+    spark, written = g.docs.sparkSession, {}
+    with kept_on_disk(*[g.parsed, g.docs] if len(tables) > 1 else []):
+        for name in tables:
+            df = getattr(g, name)
+            written[name] = spark.read.schema(df.schema).parquet(write_output(df, os.path.join(out_dir, name)))
+    return replace(g, **written)

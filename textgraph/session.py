@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Texts that Spark hands over to Python together. A batch stays in memory while it is worked on.
@@ -90,6 +91,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def kept_on_disk(*tables: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, keep the rows of ``tables`` on the executors' disks once they are computed.
+
+    Whatever is built on ``tables``, before or within the block, reads them from there. They
+    take no memory, however large they are.
+    """
+    for table in tables:
+        table.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """What is written in this ``with`` block hands over at most ``TEXTS_AT_ONCE`` texts to Python at a time."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
