@@ -5,8 +5,11 @@ import json
 
 import pytest
 
+from textgraph.operators import graph
 from textgraph.plans.feed_graphs import build_feed_graphs, write_feed_graphs
 from textgraph.schemas import FEED_RECORDS
+from textgraph.streaming.graph import read_stream_output, start_graph_stream
+from textgraph.streaming.sources import read_file_stream
 
 REPLIES = "reply_id long, doc_id long, attempt int, requested_at timestamp, status int, body string"
 at = lambda minute: dt.datetime(2025, 3, 1, 0, minute, tzinfo=dt.timezone.utc)
@@ -51,3 +54,14 @@ def test_written_graph_tables_decode_replies_once(spark, records, replies, scrat
     for name in ("docs", "nodes", "edges"):
         assert _rows(getattr(written, name)) == _rows(getattr(g, name))
     assert written.docs.count() == 2 and written.nodes.count() == 4  # a reply that comes twice counts twice
+
+
+def test_a_micro_batch_decodes_replies_once(spark, records, replies, scratch):
+    table, read, there = replies
+    records.coalesce(1).write.parquet(f"{scratch}/in")
+    q = start_graph_stream(read_file_stream(spark, f"{scratch}/in", FEED_RECORDS), table, f"{scratch}/out", f"{scratch}/checkpoint")
+    q.awaitTermination()
+    assert q.exception() is None and read.value == there
+    g = build_feed_graphs(records, table)
+    assert _rows(read_stream_output(spark, f"{scratch}/out", "graphs")) == _rows(g.graphs)
+    assert _rows(read_stream_output(spark, f"{scratch}/out", "node_arrays")) == _rows(graph.node_arrays(g.docs, g.nodes))

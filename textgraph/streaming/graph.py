@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.operators import cluster, counts, graph, rollups
 from textgraph.plans.feed_graphs import graphs_of_documents
-from textgraph.session import settings
+from textgraph.session import kept_on_disk, settings
 from textgraph.sinks.writers import batch_path, latest_snapshot, publish_snapshot, snapshot_versions, write_batch
 from textgraph.sources import feed
 from textgraph.streaming.state import STATE_STORE, earliest_per_key
@@ -102,10 +102,11 @@ def process_batch(batch: DataFrame, batch_id: int, replies: Replies, out_dir: st
 
     written("rejects", batch.where("reason is not null").select("partition", "offset", "ts", "reason"))
     written("documents", new.drop("revised"))
-    nodes = written("nodes", g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
-                                            "rho", "categories"))
-    edges = written("edges", g.edges.select("doc_id", "ts", "sentence_id", "edge_idx", "text", "src_pos", "dst_pos"))
-    gdocs = written("graphs", graph.graph_documents(g.docs, nodes, edges)).select("doc_id", "ts")
+    with kept_on_disk(g.parsed, g.docs):  # replies are decoded once for all three outputs
+        nodes = written("nodes", g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
+                                                "rho", "categories"))
+        edges = written("edges", g.edges.select("doc_id", "ts", "sentence_id", "edge_idx", "text", "src_pos", "dst_pos"))
+        gdocs = written("graphs", graph.graph_documents(g.docs, nodes, edges)).select("doc_id", "ts")
     publish_snapshot(docs.join(gdocs, "doc_id", "left_anti"), path[WAITING], batch_id)
     written("node_arrays", graph.node_arrays(gdocs, nodes))
     written("edge_arrays", graph.edge_arrays(gdocs, edges))
