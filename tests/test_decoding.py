@@ -8,6 +8,7 @@ import pytest
 from textgraph.operators import graph
 from textgraph.plans.feed_graphs import build_feed_graphs, write_feed_graphs
 from textgraph.schemas import FEED_RECORDS
+from textgraph.session import kept_on_disk
 from textgraph.streaming.graph import read_stream_output, start_graph_stream
 from textgraph.streaming.sources import read_file_stream
 
@@ -59,9 +60,24 @@ def test_written_graph_tables_decode_replies_once(spark, records, replies, scrat
 def test_a_micro_batch_decodes_replies_once(spark, records, replies, scratch):
     table, read, there = replies
     records.coalesce(1).write.parquet(f"{scratch}/in")
-    q = start_graph_stream(read_file_stream(spark, f"{scratch}/in", FEED_RECORDS), table, f"{scratch}/out", f"{scratch}/checkpoint")
+    plans = []
+
+    def annotated(docs):
+        plans.append(docs._jdf.queryExecution().analyzed().toString())
+        return table
+    q = start_graph_stream(read_file_stream(spark, f"{scratch}/in", FEED_RECORDS), annotated, f"{scratch}/out", f"{scratch}/checkpoint")
     q.awaitTermination()
+    assert len(plans) == 1 and "Join" not in plans[0]  # nothing waits, so the documents are the batch's own
     assert q.exception() is None and read.value == there
     g = build_feed_graphs(records, table)
     assert _rows(read_stream_output(spark, f"{scratch}/out", "graphs")) == _rows(g.graphs)
     assert _rows(read_stream_output(spark, f"{scratch}/out", "node_arrays")) == _rows(graph.node_arrays(g.docs, g.nodes))
+
+
+def test_graphs_and_arrays_share_their_sorted_rows(spark, records, replies):
+    g = build_feed_graphs(records, replies[0])
+    want = _rows(graph.node_arrays(g.docs, g.nodes))
+    with kept_on_disk(graph.sorted_node_rows(g.nodes)):
+        for df in (graph.node_arrays(g.docs, g.nodes), graph.graph_documents(g.docs, g.nodes, g.edges)):
+            assert "InMemoryTableScan" in df._jdf.queryExecution().executedPlan().toString()
+        assert _rows(graph.node_arrays(g.docs, g.nodes)) == want

feed_annotation_graphs sorts each graph's rows once

Symptom: over 18 MB of feed records, feed_annotation_graphs read 6.32 million rows with 135 scans in 163 stages.
Evidence: graphs, node arrays and edge arrays each read the written nodes or edges and sorted them by document. All uses of the batch's documents, the annotator's too, also read the batch twice to join it with waiting documents, when none waited.
Fix: the sorted rows stay on the executors' disks until graphs and arrays are written, and documents are joined with waiting ones only if there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4013 -> 3089 s, shuffle 6.61 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 7.43 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 202 -> 170 MB; at 6 GB of input CPU 11183 -> 11083 s, shuffle 38.96 -> 25.00 GB, spill 0.00 -> 0.00 GB, read 72.40 -> 42.01 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 4002 -> 3453 s, shuffle 6.61 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 7.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 202 -> 170 MB.

@@ -23,7 +23,7 @@ _NODES_DDL = "array<struct<name:string,text:string,categories:array<string>,wid:
 _LINKS_DDL = "array<struct<source:bigint,target:bigint,value:string>>"
 
 
-def _sorted_node_rows(nodes: DataFrame) -> DataFrame:
+def sorted_node_rows(nodes: DataFrame) -> DataFrame:
     """Per document, node rows ordered by start position (nulls last), then node key."""
     row = F.struct(F.col("start_pos").isNull().alias("k0"), F.col("start_pos").alias("k1"),
                    F.col("node_key").alias("k2"), "text", "start_pos", "end_pos", "wid", "rho",
@@ -31,7 +31,8 @@ def _sorted_node_rows(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("doc_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
 
-def _sorted_edge_rows(edges: DataFrame) -> DataFrame:
+def sorted_edge_rows(edges: DataFrame) -> DataFrame:
+    """Per document, edge rows ordered by sentence, then place in it."""
     row = F.struct("sentence_id", "edge_idx", "text", "src_pos", "dst_pos")
     return edges.groupBy("doc_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
@@ -42,12 +43,12 @@ def graph_documents(docs: DataFrame, nodes: DataFrame, edges: DataFrame) -> Data
     ``nodes`` need ``doc_id, node_key, text, start_pos, wid, rho, categories``;
     ``edges`` need ``doc_id, sentence_id, edge_idx, text, src_pos, dst_pos``.
     """
-    node_list = _sorted_node_rows(nodes).select(
+    node_list = sorted_node_rows(nodes).select(
         "doc_id",
         F.transform("rows", lambda r: F.struct(
             r["k2"].alias("name"), r["text"].alias("text"), r["categories"].alias("categories"),
             r["wid"].alias("wid"), r["rho"].alias("rho"))).cast(T.ArrayType(GRAPH_NODE)).alias("nodes"))
-    link_list = _sorted_edge_rows(edges).select(
+    link_list = sorted_edge_rows(edges).select(
         "doc_id",
         F.transform("rows", lambda r: F.struct(
             r["src_pos"].alias("source"), r["dst_pos"].alias("target"),
@@ -67,7 +68,7 @@ def _field(name: str):
 
 def node_arrays(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Seven parallel arrays per document in graph node order; nulls keep their place."""
-    rows = _sorted_node_rows(nodes)
+    rows = sorted_node_rows(nodes)
     fields = [("k2", "node_id", "array<string>"), ("text", "text", "array<string>"),
               ("start_pos", "start_pos", "array<bigint>"), ("end_pos", "end_pos", "array<bigint>"),
               ("wid", "wid", "array<bigint>"), ("rho", "rho", "array<double>"),
@@ -79,7 +80,7 @@ def node_arrays(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def edge_arrays(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """Three parallel arrays per document in (sentence_id, edge_idx) order."""
-    rows = _sorted_edge_rows(edges)
+    rows = sorted_edge_rows(edges)
     fields = [("text", "array<string>"), ("src_pos", "array<bigint>"), ("dst_pos", "array<bigint>")]
     joined = docs.select("doc_id", "ts").join(rows, "doc_id", "left")
     return joined.select("doc_id", "ts", *[

@@ -85,9 +85,9 @@ def process_batch(batch: DataFrame, batch_id: int, replies: Replies, out_dir: st
     batch = batch.persist()
     new = batch.where("reason is null").select("doc_id", "ts", "text", "partition", "offset", "revised")
     waiting = _snapshot(spark, path[WAITING], batch_id, WAITING_SCHEMA)
-    docs = new.unionByName(waiting.join(new, "doc_id", "left_anti"))
-    quiet = batch.isEmpty()
-    if quiet and waiting.isEmpty():
+    quiet, none_waiting = batch.isEmpty(), waiting.isEmpty()
+    docs = new if none_waiting else new.unionByName(waiting.join(new, "doc_id", "left_anti"))
+    if quiet and none_waiting:
         batch.unpersist()
         return
     current = replies(docs) if callable(replies) else replies
@@ -106,10 +106,11 @@ def process_batch(batch: DataFrame, batch_id: int, replies: Replies, out_dir: st
         nodes = written("nodes", g.nodes.select("doc_id", "ts", "node_key", "node_id", "text", "start_pos", "end_pos", "wid",
                                                 "rho", "categories"))
         edges = written("edges", g.edges.select("doc_id", "ts", "sentence_id", "edge_idx", "text", "src_pos", "dst_pos"))
-        gdocs = written("graphs", graph.graph_documents(g.docs, nodes, edges)).select("doc_id", "ts")
+        with kept_on_disk(graph.sorted_node_rows(nodes), graph.sorted_edge_rows(edges)):  # graphs and arrays hold the same rows
+            gdocs = written("graphs", graph.graph_documents(g.docs, nodes, edges)).select("doc_id", "ts")
+            written("node_arrays", graph.node_arrays(gdocs, nodes))
+            written("edge_arrays", graph.edge_arrays(gdocs, edges))
     publish_snapshot(docs.join(gdocs, "doc_id", "left_anti"), path[WAITING], batch_id)
-    written("node_arrays", graph.node_arrays(gdocs, nodes))
-    written("edge_arrays", graph.edge_arrays(gdocs, edges))
     revised = gdocs.join(docs.where("revised"), "doc_id", "left_semi").select("doc_id")
     replaced = None if revised.isEmpty() else revised
     prev_e = _corrected(spark, out_dir, "entity_totals", batch_id, replaced)
